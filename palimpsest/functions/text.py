@@ -152,16 +152,28 @@ def has_stop_term(token_array: Column | str, terms=STOP_TERMS) -> Column:
     return F.arrays_overlap(_col(token_array), F.array(*[F.lit(t) for t in terms]))
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    Spark re-evaluates an expression each time a lambda refers to it; wrapping
+    the value in a one-element array and transforming that array binds it to
+    a lambda variable instead.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def tagged_units(text: Column | str) -> Column:
     """The text's UTF-16 units as a set: each unit tagged with its occurrence number.
 
     The k-th occurrence of unit ``u`` becomes ``u:k``; so the size of the
     intersection of two tagged sets is the multiset overlap of the texts.
     """
-    ordered = F.array_sort(utf16_units(text))
-    return F.transform(
-        ordered,
-        lambda u, i: F.concat(u, F.lit(":"), (i + 1 - F.array_position(ordered, u)).cast("string")),
+    return bind(
+        F.array_sort(utf16_units(text)),
+        lambda ordered: F.transform(
+            ordered,
+            lambda u, i: F.concat(u, F.lit(":"), (i + 1 - F.array_position(ordered, u)).cast("string")),
+        ),
     )
 
 

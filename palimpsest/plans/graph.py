@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.operators import graph, quality, reports
+from palimpsest.plans import sqlparts as sp
 from palimpsest.session import new_output_path
 from palimpsest.sources import sinks
 from palimpsest.sources.tables import read_table
@@ -68,3 +69,49 @@ def reuse_rank(spark: SparkSession, tables: str) -> DataFrame:
 def reuse_by_year(spark: SparkSession, tables: str) -> DataFrame:
     years = reports.cover_years(read_table(spark, tables, "thesis_pages"))
     return graph.links_by_year(_points(spark, tables), years)
+
+
+# What the jobs above compute, as DuckDB SQL over the same tables.
+DOCUMENT_REUSE_PAIRS_SQL = f"""
+WITH {sp.CLEAN_POINTS}
+SELECT fileNameA, fileNameB, count(DISTINCT (pageNumberA, sentenceIndexA, pageNumberB, sentenceIndexB)) AS links,
+       max(score) AS max_score
+FROM clean GROUP BY fileNameA, fileNameB
+"""
+LINK_DEGREE_SQL = f"""
+WITH {sp.CLEAN_POINTS},
+o AS (SELECT fileNameA AS name, count(DISTINCT fileNameB) AS out_docs, count(*) AS out_links FROM clean GROUP BY 1),
+i AS (SELECT fileNameB AS name, count(DISTINCT fileNameA) AS in_docs, count(*) AS in_links FROM clean GROUP BY 1)
+SELECT coalesce(o.name, i.name) AS name, coalesce(out_docs, 0) AS out_docs, coalesce(in_docs, 0) AS in_docs,
+       coalesce(out_links, 0) AS out_links, coalesce(in_links, 0) AS in_links
+FROM o FULL OUTER JOIN i ON o.name = i.name
+"""
+TOP_SOURCES_SQL = f"""
+WITH {sp.CLEAN_POINTS},
+p AS (SELECT fileNameA, fileNameB, count(DISTINCT (pageNumberA, sentenceIndexA, pageNumberB, sentenceIndexB)) AS links,
+             max(score) AS max_score FROM clean GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY fileNameA ORDER BY links DESC, max_score DESC, fileNameB) AS rank FROM p)
+SELECT fileNameA, CAST(rank AS INTEGER) AS rank, fileNameB, links, max_score FROM r WHERE rank <= 5
+"""
+REUSE_BY_YEAR_SQL = f"""
+WITH {sp.CLEAN_POINTS},
+y AS (SELECT name, max({sp.year('page')}) AS year FROM thesis_pages WHERE number = 1 GROUP BY name)
+SELECT ya.year AS year_a, yb.year AS year_b, count(*) AS links
+FROM clean LEFT JOIN y AS ya ON clean.fileNameA = ya.name LEFT JOIN y AS yb ON clean.fileNameB = yb.name
+GROUP BY 1, 2
+"""
+REUSE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {sp.CLEAN_POINTS},
+e AS (SELECT fileNameA AS a, fileNameB AS b FROM clean UNION SELECT fileNameB, fileNameA FROM clean),
+reach(v, r) AS (SELECT a, a FROM e UNION SELECT reach.v, e.b FROM reach JOIN e ON reach.r = e.a),
+c AS (SELECT v AS name, min(r) AS component FROM reach GROUP BY v)
+SELECT name, component, count(*) OVER (PARTITION BY component) AS size FROM c
+"""
+VALIDATED_POINTS_SQL = """
+SELECT fileNameA, fileNameB, pageNumberA, pageNumberB, sentenceIndexA, sentenceIndexB, sentenceA, sentenceB, score,
+  CASE WHEN fileNameB IS NULL OR fileNameB = '[none]' OR pageNumberB < 1 OR sentenceIndexB < 0 THEN 'missing target'
+       WHEN fileNameA = fileNameB THEN 'self link'
+       WHEN row_number() OVER (PARTITION BY fileNameA, fileNameB, pageNumberA, pageNumberB, sentenceIndexA,
+                               sentenceIndexB, sentenceA, sentenceB, score) > 1 THEN 'repeat' END AS reason
+FROM match_points
+"""

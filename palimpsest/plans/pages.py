@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions import sql as sqlfn
 from palimpsest.operators import corpus, lemmas, quality, reports
+from palimpsest.plans import sqlparts as sp
 from palimpsest.sources import tables as tb
 from palimpsest.sources.tables import read_table
 
@@ -126,3 +127,70 @@ def sql_page_functions(spark: SparkSession, tables: str) -> DataFrame:
     sqlfn.register_functions(spark, forms, rules)
     sqlfn.register_views(thesis_pages=_pages(spark, tables))
     return spark.sql(SQL_PAGE_FUNCTIONS)
+
+
+# What the jobs above compute, as DuckDB SQL over the same tables.
+FIRST_PAGES_SQL = "SELECT * FROM thesis_pages WHERE number = 1"
+PAGE_LOOKUP_SQL = "SELECT * FROM thesis_pages WHERE name = (SELECT min(name) FROM thesis_pages) AND number = 1"
+LOAD_PAGES_SQL = "SELECT name AS fileName, number, page FROM thesis_pages"
+CLEAN_PAGES_SQL = f"SELECT name, number, {sp.clean('page')} AS cleaned FROM thesis_pages"
+SPLIT_PAGE_SENTENCES_SQL = f"""
+WITH p AS (SELECT name, number, {sp.pieces('page')} AS pieces FROM thesis_pages WHERE page IS NOT NULL),
+s AS (SELECT name, number, unnest(range(0, len(pieces))) AS i, unnest(pieces) AS sentence FROM p)
+SELECT name, number, CAST(i AS INTEGER) AS sentenceIndex, CAST({sp.u16('sentence')} AS INTEGER) AS sentenceLength, sentence
+FROM s
+"""
+DIPLOMA_PREFIX = "regexp_extract(page, '(?s)^(.*?)(?i:diplo)', 1)"
+DOKTORSK_PREFIX = "regexp_extract(page, '(?s)^(.*?)(?i:doktorsk)', 1)"
+DIPLOMA_POSITION_SQL = (
+    "SELECT name, number, CASE WHEN page IS NULL THEN NULL "
+    "WHEN regexp_matches(page, '(?i)(diplo(ma)?)') "
+    f"THEN CAST({sp.u16(DIPLOMA_PREFIX)} AS INTEGER) "
+    "ELSE -1 END AS position FROM thesis_pages"
+)
+MAGISTER_MATCH_SQL = (
+    "SELECT name, number, CASE WHEN regexp_matches(page, '(?i)(magistr(sk(o|a))?)') "
+    "THEN regexp_extract(page, '(?i)(magistr(sk(o|a))?)', 0) END AS matched FROM thesis_pages"
+)
+PAGE_YEAR_SQL = f"SELECT name, number, {sp.year('page')} AS year FROM thesis_pages"
+PAGE_KIND_SQL = f"SELECT name, number, {sp.kind('page')} AS kind FROM thesis_pages"
+COVER_METADATA_SQL = (
+    f"SELECT name, {sp.year('page')} AS year, {sp.long_kind('page')} AS kind FROM thesis_pages WHERE number = 1"
+)
+TEXT_DOCUMENTS_SQL = (
+    "SELECT name AS fileName, coalesce(string_agg(page, chr(10) ORDER BY number, page), '') AS document "
+    "FROM thesis_pages GROUP BY name"
+)
+PAGED_DOCUMENTS_SQL = (
+    "SELECT name AS fileName, list({'number': number, 'page': page} ORDER BY number, page NULLS FIRST) AS pages "
+    "FROM thesis_pages GROUP BY name"
+)
+PAGED_TEXT_DOCUMENTS_SQL = (
+    "SELECT name AS fileName, list({'number': number, 'page': page} ORDER BY number, page NULLS FIRST) AS pages, "
+    "coalesce(string_agg(page, chr(10) ORDER BY number, page), '') AS document FROM thesis_pages GROUP BY name"
+)
+SENTENCE_DOCUMENTS_SQL = f"""
+WITH q AS (
+  SELECT name, number, page, {sp.sentence_structs('number', 'page')} AS sents
+  FROM thesis_pages WHERE page IS NOT NULL
+)
+SELECT n.name AS fileName,
+       coalesce(string_agg(q.page, chr(10) || chr(10) ORDER BY q.number, q.page), '') AS document,
+       coalesce(flatten(list(q.sents ORDER BY q.number, q.page) FILTER (WHERE q.page IS NOT NULL)), []) AS sentences
+FROM (SELECT DISTINCT name FROM thesis_pages) AS n LEFT JOIN q ON n.name = q.name
+GROUP BY n.name
+"""
+EXTRACTION_ERRORS_SQL = """
+SELECT name, count(*) AS rows, count(DISTINCT number) AS distinct_numbers,
+       count(*) FILTER (WHERE page IS NULL) AS null_pages,
+       count(*) FILTER (WHERE page = '') AS empty_pages,
+       count(*) FILTER (WHERE regexp_full_match(page, '#getText error [0-9]+')) AS error_pages,
+       count(*) - count(DISTINCT (number, page)) AS repeated_rows,
+       bool_or(number = 1) AS has_cover, min(number) AS min_number, max(number) AS max_number
+FROM thesis_pages GROUP BY name
+"""
+SQL_PAGE_FUNCTIONS_SQL = (
+    "SELECT name, number, CASE WHEN page IS NULL THEN NULL WHEN regexp_matches(page, '(?i)(doktorsk(o|a)?)') "
+    f"THEN CAST({sp.u16(DOKTORSK_PREFIX)} AS INTEGER) ELSE -1 END AS doktorsk_at, "
+    f"{sp.year('page')} AS year, NOT {sp.has_stop_substring('page')} AS no_stop_words FROM thesis_pages"
+)

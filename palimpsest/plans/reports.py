@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.operators import reports
+from palimpsest.plans import sqlparts as sp
 from palimpsest.session import new_output_path
 from palimpsest.sources import files as fl
 from palimpsest.sources import sinks
@@ -77,3 +78,23 @@ def cover_report_by_faculty(spark: SparkSession, tables: str) -> DataFrame:
     """Readable uploaded theses per faculty folder, cover year and degree kind."""
     files = read_table(spark, tables, "thesis_files")
     return reports.faculty_counts(fl.extract_first_page(files))
+
+
+# What the jobs above compute, as DuckDB SQL over the same tables.
+PAGE_REPORT_SQL = f"""
+SELECT {sp.year('page')} AS at_year, {sp.kind('page')} AS kind, count(*) AS number_of
+FROM thesis_pages WHERE number = 1 GROUP BY 1, 2
+ORDER BY at_year DESC NULLS LAST, kind DESC
+"""
+COVER_REPORT_SQL = f"""
+WITH {sp.FILE_PAGES.strip()},
+c AS (SELECT pages[1] AS text FROM file_pages WHERE readable)
+SELECT 'year' AS facet, {sp.year('text')} AS value, count(*) AS number_of FROM c GROUP BY 2
+UNION ALL
+SELECT 'kind' AS facet, {sp.long_kind('text')} AS value, count(*) AS number_of FROM c GROUP BY 2
+"""
+FACULTY_REPORT_SQL = f"""
+WITH {sp.FILE_PAGES.strip()},
+c AS (SELECT split_part(path, '/', 3) AS faculty, pages[1] AS text FROM file_pages WHERE readable)
+SELECT faculty, {sp.year('text')} AS year, {sp.kind('text')} AS kind, count(*) AS files FROM c GROUP BY 1, 2, 3
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palimpsest.operators import corpus
+from palimpsest.plans import sqlparts as sp
 from palimpsest.sources.tables import read_table
 
 QUANTILES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -74,3 +75,26 @@ def most_copied_sentences(spark: SparkSession, tables: str, k: int = 100, n: int
     top = counts.where(F.col("files") >= 2).orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "sentence", "files", "occurrences")
+
+
+# What the jobs above compute, as DuckDB SQL over the same tables.
+SENTENCE_ROWS_SQL = sp.SENTENCE_ROWS
+LONG_SENTENCES_SQL = f"SELECT * FROM ({sp.SENTENCE_ROWS}) AS s WHERE sentenceLength > 50"
+BAND_SENTENCES_SQL = f"SELECT * FROM ({sp.SENTENCE_ROWS}) AS s WHERE sentenceLength BETWEEN 100 AND 400"
+BOILERPLATE_FREE_SENTENCES_SQL = (
+    f"SELECT * FROM ({sp.SENTENCE_ROWS}) AS s WHERE sentence IS NOT NULL AND NOT {sp.has_stop_substring('sentence')}"
+)
+STOP_TERM_FREE_SENTENCES_SQL = (
+    f"SELECT * FROM ({sp.SENTENCE_ROWS}) AS s "
+    f"WHERE sentence IS NOT NULL AND NOT {sp.has_stop_token(sp.tokens('sentence'))}"
+)
+MOST_COPIED_SENTENCES_SQL = f"""
+WITH c AS (
+  SELECT sentence, count(DISTINCT fileName) AS files, count(*) AS occurrences
+  FROM ({sp.SENTENCE_ROWS}) AS s WHERE sentenceLength > 50 AND sentence IS NOT NULL
+  GROUP BY sentence HAVING count(DISTINCT fileName) >= 2
+)
+SELECT CAST(row_number() OVER (ORDER BY files DESC, occurrences DESC, sentence) AS INTEGER) AS rank,
+       sentence, files, occurrences
+FROM c ORDER BY rank LIMIT 100
+"""

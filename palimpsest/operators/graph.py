@@ -148,8 +148,9 @@ def pagerank(
         return vertices.select("name", F.lit(0.0).alias("rank"))
     tol = 1e-7 / n if tol is None else tol
     ranks = vertices.select("name", "out", F.lit(1.0 / n).alias("rank"))
+    # Rank mass of the vertices without out-edges, spread evenly over all vertices.
+    dangling = vertices.where(F.col("out").isNull()).count() / n
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
         contrib = (
             edges.join(ranks.select(F.col("name").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("name"))
@@ -157,19 +158,21 @@ def pagerank(
         )
         new = (
             ranks.join(contrib, "name", "left")
-            .crossJoin(F.broadcast(dangling))
             .select(
                 "name",
                 "out",
                 (
                     F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.col("d") / n)
+                    + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.lit(dangling / n))
                 ).alias("rank"),
                 F.col("rank").alias("old"),
             )
             .checkpoint()
         )
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.select("name", "out", "rank")
         if delta < tol:
             break

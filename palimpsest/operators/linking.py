@@ -189,21 +189,22 @@ def score_links(probes: DataFrame, targets: DataFrame, k1: float = K1, b: float
     does not depend on ``i``, so the idf sum is computed once per probe text.
     """
     stats, token_df = target_statistics(targets)
+    # One-row corpus statistics, evaluated once as scalar subqueries.
+    n_targets = stats.select("n_targets").scalar()
+    avg_len = stats.select("avg_len").scalar()
     pairs = text_links(probes, targets)
     probe_texts = pairs.select("text_a", "tokens_a").dropDuplicates(["text_a"])
     idf_sum = (
         probe_texts.select("text_a", F.explode("tokens_a").alias("token"))
         .join(token_df, "token", "left")
-        .crossJoin(F.broadcast(stats))
         .groupBy("text_a")
-        .agg(F.sum(_idf(F.coalesce("df", F.lit(0)), F.col("n_targets"))).alias("idf_sum"))
+        .agg(F.sum(_idf(F.coalesce("df", F.lit(0)), n_targets)).alias("idf_sum"))
     )
     f = run_count(F.col("tokens_a"), F.col("tokens_b"))
-    norm = F.lit(k1) * (1 - b + b * F.size("tokens_b") / F.col("avg_len"))
+    norm = F.lit(k1) * (1 - b + b * F.size("tokens_b") / avg_len)
     scored = (
         pairs.withColumn("f", f)
         .join(idf_sum, "text_a")
-        .crossJoin(F.broadcast(stats.select("avg_len")))
         .withColumn("score", F.round(F.col("idf_sum") * F.col("f") * (k1 + 1) / (F.col("f") + norm), 6))
     )
     return _expand(scored, probes, targets, ["score"])
@@ -310,7 +311,12 @@ def corpus_counts(documents: DataFrame, searchable: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("eligible"),
         F.count(F.when(F.col("is_target"), 1)).alias("targets"),
     )
-    return doc_counts.crossJoin(sentence_counts)
+    return doc_counts.select(
+        "documents",
+        "sentences",
+        sentence_counts.select("eligible").scalar().alias("eligible"),
+        sentence_counts.select("targets").scalar().alias("targets"),
+    )
 
 
 def sentence_postings(searchable: DataFrame, n: int = 3) -> DataFrame:

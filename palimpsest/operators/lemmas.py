@@ -56,23 +56,44 @@ def lemmatize(df: DataFrame, column: str, lexicon: DataFrame, rules: DataFrame,
 
     The text is cut into letter runs and other runs; each distinct word is
     resolved once; the pieces are put back in order. NULL gives NULL.
+
+    Each input row is read once and becomes one record holding the row
+    (position 0) plus one small record per piece, all under one row number;
+    a single grouping by that number rebuilds the row. Only word pieces are
+    keyed by their text in the vocabulary join: every other piece gets a key
+    of its own, so the very common separators (a space, a comma) never pile
+    up on one join key.
     """
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    pieces = rows.select("_row", F.posexplode(F.regexp_extract_all(F.col(column), F.lit(PIECE_PATTERN), 0)).alias("pos", "piece"))
-    is_word = F.col("piece").rlike(IS_WORD)
-    words = pieces.where(is_word).select(F.col("piece").alias("word"))
-    resolved = resolve_one(words, lexicon, rules)
-    swapped = pieces.join(resolved, pieces["piece"] == resolved["word"], "left").select(
-        "_row", "pos", F.coalesce("lemma", "piece").alias("out")
+    others = [c for c in df.columns if c != output]
+    text = F.col(column)
+    # The row number is fixed before the explode, so all records of a row share it.
+    numbered = df.select(
+        F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_orig"), text.alias("_text_in")
+    ).select(
+        "_row",
+        "_orig",
+        F.posexplode_outer(F.concat(F.array(F.lit(None).cast("string")), F.regexp_extract_all("_text_in", F.lit(PIECE_PATTERN), 0))).alias("pos", "piece"),
     )
+    is_piece = F.coalesce(F.col("pos"), F.lit(0)) > 0
+    records = numbered.select(
+        "_row",
+        F.when(~is_piece, F.col("_orig")).alias("_orig"),
+        "pos",
+        "piece",
+        F.when(is_piece & F.col("piece").rlike(IS_WORD), F.col("piece"))
+        .otherwise(F.concat(F.lit("\u0000"), F.col("_row").cast("string"), F.lit(":"), F.col("pos").cast("string")))
+        .alias("_key"),
+    )
+    words = df.select(F.explode(F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)).alias("word")).where(F.col("word").rlike(IS_WORD))
+    resolved = resolve_one(words, lexicon, rules)
+    swapped = records.join(resolved, records["_key"] == resolved["word"], "left")
+    piece_out = F.when(is_piece, F.struct("pos", F.coalesce("lemma", "piece").alias("out")))
     rebuilt = swapped.groupBy("_row").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "out"))), lambda x: x["out"]), ""
-        ).alias("_text")
+        F.first("_orig", ignorenulls=True).alias("_orig"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(piece_out)), lambda x: x["out"]), "").alias("_text"),
     )
-    joined = rows.join(rebuilt, "_row", "left")
-    out = F.when(F.col(column).isNotNull(), F.coalesce(F.col("_text"), F.col(column)))
-    return joined.withColumn(output, out).drop("_row", "_text")
+    out = F.when(F.col(f"_orig.{column}").isNotNull(), F.col("_text"))
+    return rebuilt.select(*[F.col(f"_orig.{c}").alias(c) for c in others], out.alias(output))
 
 
 def lemma_frequencies(pages: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataFrame:

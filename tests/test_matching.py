@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.types import IntegerType
 
 from compare import duck, norm, spark_rows
 from conftest import data_dir
@@ -122,3 +123,32 @@ def test_prefix_length_bound():
         for t in (0.5, 0.8, 0.95, 1.0):
             p = pairs.prefix_length(length, t)
             assert 1 <= p <= length
+
+
+def test_pairs_within_blocks_equal_brute_force(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/thesis_documents.parquet")
+    docs = docs.select("fileName", "document", "sentences")
+    rows = [(r.fileName, r.document, r.sentences, i % 3) for i, r in enumerate(docs.collect())]
+    labelled = spark.createDataFrame(rows, docs.schema.add("prediction", IntegerType()))
+    got = spark_rows(pairs.near_copy_pairs(labelled, 50, 0.9, block="prediction"))
+    occurrences = defaultdict(list)
+    for name, _, items, label in rows:
+        for s in items or []:
+            if s is not None and s["sentence"] is not None and s["sentenceLength"] is not None and s["sentenceLength"] > 50:
+                occurrences[(s["sentenceLength"], label)].append((name, s))
+    want = Counter()
+    for group in occurrences.values():
+        for fa, a in group:
+            for fb, b in group:
+                if fa < fb:
+                    score = dice(a["sentence"], b["sentence"])
+                    if score >= 0.9:
+                        want[norm((fa, fb, a["sentence"], b["sentence"], a["pageNumber"], b["pageNumber"],
+                                   a["sentenceIndex"], b["sentenceIndex"], score))] += 1
+    assert got == want
+
+
+def test_cluster_pairs_are_exact_pairs(spark):
+    tables = data_dir("sf0.001")
+    clustered = spark_rows(matching.cluster_near_copy_pairs(spark, tables))
+    assert not clustered - brute_force_pairs(tables, 0.95)

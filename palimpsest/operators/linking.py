@@ -251,6 +251,12 @@ def nest_hits(top: DataFrame) -> DataFrame:
     return grouped.select(*[F.col(f"{c}_a").alias(c) for c in KEY], hits.alias("hits"))
 
 
+def flatten_hits(nested: DataFrame) -> DataFrame:
+    """One row per (probe, hit) of nested hits, with the hit's score: the inverse of ``nest_hits``."""
+    exploded = nested.select(*[F.col(c).alias(f"{c}_a") for c in KEY], F.explode("hits").alias("h"))
+    return exploded.select(*KEY_A, *[F.col(f"h.{c}").alias(f"{c}_b") for c in KEY], F.col("h.score").alias("score"))
+
+
 def utf16_prefix(text: Column, n: int = 5) -> Column:
     """The longest prefix of at most ``n`` UTF-16 code units that keeps characters whole."""
     options = [F.when(tx.utf16_length(F.substring(text, 1, k)) <= n, F.substring(text, 1, k)) for k in range(n, 0, -1)]

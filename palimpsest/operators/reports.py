@@ -9,7 +9,7 @@ costs a single partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.functions import text as tx
@@ -71,6 +71,25 @@ def cover_counts(first_pages: DataFrame, text_col: str = "text") -> DataFrame:
     return exploded.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("number_of"))
 
 
+def count_by_year(covers: DataFrame, text_col: str = "text") -> DataFrame:
+    """Covers per year, ``(year, number_of)``; covers without a year form the NULL group."""
+    return covers.groupBy(tx.year_of(text_col).alias("year")).agg(F.count(F.lit(1)).alias("number_of"))
+
+
+def count_by_kind(covers: DataFrame, text_col: str = "text") -> DataFrame:
+    """Covers per long degree label, ``(kind, number_of)``; unmatched covers form the NULL group."""
+    return covers.groupBy(tx.long_kind(text_col).alias("kind")).agg(F.count(F.lit(1)).alias("number_of"))
+
+
+def preview(df: DataFrame, n: int, order_by: list[Column | str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, for showing a result untruncated.
+
+    Spark plans this as a top-k: each task keeps its best ``n`` rows and
+    only those meet in one place.
+    """
+    return df.orderBy(*order_by).limit(n)
+
+
 def faculty_counts(first_pages: DataFrame) -> DataFrame:
     """Readable theses per faculty folder, cover year and short degree kind."""
     faculty = F.element_at(F.split("path", "/"), 3)

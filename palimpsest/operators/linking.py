@@ -293,12 +293,27 @@ def match_report(links: DataFrame) -> DataFrame:
     )
 
 
-def reuse_share(searchable: DataFrame, links: DataFrame) -> DataFrame:
-    """Per document: eligible sentences, how many of them link somewhere, and the share."""
-    linked = links.select(*[F.col(f"{c}_a").alias(c) for c in KEY]).distinct().withColumn("_linked", F.lit(1))
-    counted = searchable.select(*KEY).join(linked, KEY, "left")
-    per_file = counted.groupBy("fileName").agg(
-        F.count(F.lit(1)).alias("eligible"), F.count("_linked").alias("linked")
+def reuse_share(searchable: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per document: eligible sentences, how many of them link to another document, and the share.
+
+    No sentence pairs are built. Each target text carries the smallest and
+    largest file name holding it; each probe text takes the smallest and
+    largest over the targets it runs inside. A sentence of file ``F`` links
+    elsewhere exactly when that range holds a name other than ``F``. A
+    passage copied into many documents thus costs rows in proportion to its
+    copies, not to their square.
+    """
+    pairs = text_links(probes, targets).select("text_a", "text_b")
+    target_files = targets.select(_token_string(F.col("tokens")).alias("text_b"), "fileName").groupBy("text_b").agg(
+        F.min("fileName").alias("lo"), F.max("fileName").alias("hi")
+    )
+    reach = pairs.join(target_files, "text_b").groupBy("text_a").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    sentences = searchable.select("fileName", _token_string(F.col("tokens")).alias("text_a"))
+    marked = sentences.join(reach, "text_a", "left").select(
+        "fileName", F.coalesce((F.col("lo") != F.col("fileName")) | (F.col("hi") != F.col("fileName")), F.lit(False)).alias("_linked")
+    )
+    per_file = marked.groupBy("fileName").agg(
+        F.count(F.lit(1)).alias("eligible"), F.count(F.when(F.col("_linked"), 1)).alias("linked")
     )
     return per_file.select(
         "fileName", "eligible", "linked", (F.col("linked") / F.col("eligible")).alias("share")

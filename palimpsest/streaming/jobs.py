@@ -130,9 +130,11 @@ def link_stream(spark: SparkSession, source: str, root: str, files_per_batch: in
     store = os.path.join(root, "searchable")
     links_path = os.path.join(root, "links")
     run = StreamRun(links_path, os.path.join(root, "checkpoint"))
-    empty = spark.createDataFrame([], SEARCHABLE_SCHEMA)
-    empty.write.mode("overwrite").partitionBy("batch").parquet(store)
-    spark.createDataFrame([], LINK_SCHEMA).write.mode("overwrite").partitionBy("batch").parquet(links_path)
+    # Created on the first start only: a restarted stream keeps the batches it has written.
+    if not is_directory(spark, store):
+        spark.createDataFrame([], SEARCHABLE_SCHEMA).write.partitionBy("batch").parquet(store)
+    if not is_directory(spark, links_path):
+        spark.createDataFrame([], LINK_SCHEMA).write.partitionBy("batch").parquet(links_path)
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = spark.read.schema(SEARCHABLE_SCHEMA).parquet(store).where(F.col("batch") < batch_id)

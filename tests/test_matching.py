@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType
 from compare import duck, norm, spark_rows
 from conftest import data_dir
 from palimpsest.functions import text as tx
-from palimpsest.operators import pairs
+from palimpsest.operators import features, pairs
 from palimpsest.plans import matching
 
 SENTENCES = """
@@ -148,7 +148,24 @@ def test_pairs_within_blocks_equal_brute_force(spark):
     assert got == want
 
 
-def test_cluster_pairs_are_exact_pairs(spark):
+def test_cluster_pairs_are_exact_pairs_within_one_cluster(spark):
     tables = data_dir("sf0.001")
     clustered = spark_rows(matching.cluster_near_copy_pairs(spark, tables))
     assert not clustered - brute_force_pairs(tables, 0.95)
+    docs = spark.read.parquet(f"{tables}/thesis_documents.parquet")
+    labelled = features.cluster_documents(docs, 10, 1, keep=("sentences",)).predictions.collect()
+    occurrences = defaultdict(list)
+    for r in labelled:
+        for s in r.sentences or []:
+            if s is not None and s["sentence"] is not None and s["sentenceLength"] is not None and s["sentenceLength"] > 50:
+                occurrences[(s["sentenceLength"], r.prediction)].append((r.fileName, s))
+    want = Counter()
+    for group in occurrences.values():
+        for fa, a in group:
+            for fb, b in group:
+                if fa < fb:
+                    score = dice(a["sentence"], b["sentence"])
+                    if score >= 0.95:
+                        want[norm((fa, fb, a["sentence"], b["sentence"], a["pageNumber"], b["pageNumber"],
+                                   a["sentenceIndex"], b["sentenceIndex"], score))] += 1
+    assert clustered == want

@@ -83,8 +83,13 @@ def _lemma_udf(spark: SparkSession, lexicon: DataFrame, rules: DataFrame):
                 return w[:cut] + sx[suffix]
         return w
 
-    # Runs of letters or underscores: word characters that are not digits.
-    letters = re.compile(r"[^\W\d]+")
+    # Runs of Unicode letters or underscores, as in the DataFrame lemmatiser.
+    try:
+        import regex
+
+        letters = regex.compile(r"[\p{L}_]+")
+    except ImportError:
+        letters = re.compile(r"[^\W\d]+")
 
     def lemmatize(texts):
         fs, sx = shared.value

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,11 +5,6 @@ import pytest
 from palimpsest.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from compare import duck
-from conftest import data_dir
+from locations import data_dir
 from palimpsest.operators import linking
 from palimpsest.plans import ingest, phrases, sentences
 

@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from locations import data_dir
 from palimpsest.functions import text as tx
 from palimpsest.operators import corpus, lemmas, linking, pairs, reports
 from palimpsest.plans import graph, phrases

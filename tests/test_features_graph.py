@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from compare import duck, norm, spark_rows
-from conftest import data_dir
+from locations import data_dir
 from palimpsest.operators import features as feat
 from palimpsest.plans import features, graph
 from palimpsest.sources.tables import read_table

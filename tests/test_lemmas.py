@@ -6,7 +6,8 @@ import pytest
 import regex
 
 from compare import duck
-from conftest import data_dir
+from locations import data_dir
+from palimpsest.functions.sql import register_functions
 from palimpsest.operators import lemmas
 from palimpsest.plans import pages
 
@@ -135,3 +136,14 @@ def test_lemmatize_laws(spark):
     empty_rules = spark.createDataFrame([], "suffix string, replacement string")
     same = lemmas.lemmatize(df, "text", empty_lex, empty_rules).collect()
     assert all(r.lemmatized == r.text for r in same)
+
+
+def test_sql_lemmatize_function_agrees_with_the_join(spark):
+    tables = data_dir("sf0.001")
+    forms = spark.read.parquet(f"{tables}/lemma_forms.parquet")
+    rules = spark.read.parquet(f"{tables}/lemma_suffixes.parquet")
+    register_functions(spark, forms, rules)
+    spark.read.parquet(f"{tables}/thesis_pages.parquet").createOrReplaceTempView("pages_for_sql")
+    by_sql = Counter(tuple(r) for r in spark.sql("SELECT name, number, lemmatize(page) FROM pages_for_sql").collect())
+    by_join = Counter(tuple(r) for r in pages.lemmatize_pages(spark, tables).collect())
+    assert by_sql == by_join

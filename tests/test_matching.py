@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import IntegerType
 
 from compare import duck, norm, spark_rows
-from conftest import data_dir
+from locations import data_dir
 from palimpsest.functions import text as tx
 from palimpsest.operators import features, pairs
 from palimpsest.plans import matching

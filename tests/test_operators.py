@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from locations import data_dir
 from palimpsest.operators import linking, reports
 from palimpsest.plans import phrases
 from palimpsest.sources.tables import read_table

@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from compare import spark_rows
-from conftest import data_dir
+from locations import data_dir
 from palimpsest.operators import corpus, linking, reports
 from palimpsest.sources.tables import read_table
 from palimpsest.streaming import jobs

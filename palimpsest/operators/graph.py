@@ -96,6 +96,7 @@ def connected_components(points: DataFrame, checkpoint_every: int = 4, max_round
     work_dir(spark)
     edges = _undirected_edges(points).persist()
     labels = edges.select(F.col("src").alias("name")).distinct().withColumn("component", F.col("name"))
+    previous = None
     for round_no in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("name", "src"), "src").groupBy(
             F.col("dst").alias("name")
@@ -110,9 +111,14 @@ def connected_components(points: DataFrame, checkpoint_every: int = 4, max_round
         else:
             updated = updated.persist()
         changed = updated.where("changed").limit(1).count()
+        # The new round is materialised, so the one before it can leave the cache.
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("name", "component")
         if changed == 0:
             break
+    edges.unpersist()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("name", "component", "size")
 

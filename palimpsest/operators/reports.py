@@ -91,8 +91,14 @@ def preview(df: DataFrame, n: int, order_by: list[Column | str]) -> DataFrame:
 
 
 def faculty_counts(first_pages: DataFrame) -> DataFrame:
-    """Readable theses per faculty folder, cover year and short degree kind."""
-    faculty = F.element_at(F.split("path", "/"), 3)
+    """Readable theses per faculty folder, cover year and short degree kind.
+
+    The faculty is the second folder of the path (``/archive/fri/...`` gives
+    ``fri``), read after any scheme and authority (``s3a://bucket``), so the
+    same archive layout gives the same faculties on every file system.
+    """
+    local = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    faculty = F.element_at(F.split(local, "/"), 3)
     return (
         first_pages.select(
             faculty.alias("faculty"), tx.year_of("text").alias("year"), tx.document_kind("text").alias("kind")

@@ -48,3 +48,18 @@ def test_preview_is_the_ordered_head(spark):
         key=lambda t: tuple((x is not None, x) for x in t),
     )
     assert head == everything[:5]
+
+
+def test_faculty_is_read_after_scheme_and_authority(spark):
+    # Made-up paths and covers for the test.
+    files = spark.createDataFrame(
+        [
+            ("/archive/fri/2015/a.pdf", "Diplomsko delo 2015"),
+            ("file:/archive/fri/2016/b.pdf", "Diplomsko delo 2015"),
+            ("s3a://bucket/archive/fri/c.pdf", "Diplomsko delo 2015"),
+            ("hdfs://name:8020/archive/ef/d.pdf", "Magistrsko delo"),
+        ],
+        "path string, text string",
+    )
+    got = {(r.faculty, r.year, r.kind): r.files for r in reports.faculty_counts(files).collect()}
+    assert got == {("fri", "2015", "dip"): 3, ("ef", None, "mag"): 1}

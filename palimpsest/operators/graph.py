@@ -4,10 +4,9 @@ Vertices are documents, and a stored point from a probe sentence of document A
 to a sentence of document B is a directed edge A -> B. Points with no target
 (``[none]``) and self links are dropped first; identical rows count once.
 
-The iterative algorithms (connected components, PageRank) are DataFrame
-loops: each round is a join and an aggregation over the edge list, and the
-lineage is cut with ``checkpoint()`` into the shared checkpoint folder every
-few rounds so that a lost executor recomputes at most a few rounds.
+PageRank is a DataFrame loop: each round is a join and an aggregation over the
+edge list, and the lineage is cut with ``checkpoint()`` into the shared
+checkpoint folder, so that a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from palimpsest.operators.components import component_labels
 from palimpsest.session import work_dir
 
 NO_TARGET = "[none]"
@@ -80,62 +80,25 @@ def top_sources(points: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("fileNameA", F.col("rank").cast("int"), "fileNameB", "links", "max_score")
 
 
-def _undirected_edges(points: DataFrame) -> DataFrame:
-    e = clean_points(points).select(F.col("fileNameA").alias("src"), F.col("fileNameB").alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(points: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
-    """Each vertex with the smallest name reachable from it and its component's size.
-
-    Minimum-label propagation: every round each vertex takes the smallest
-    label among itself and its neighbours; it stops when no label changes.
-    Rounds are bounded by the graph's diameter.
-    """
-    spark = points.sparkSession
-    work_dir(spark)
-    edges = _undirected_edges(points).persist()
-    labels = edges.select(F.col("src").alias("name")).distinct().withColumn("component", F.col("name"))
-    previous = None
-    for round_no in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("name", "src"), "src").groupBy(
-            F.col("dst").alias("name")
-        ).agg(F.min("component").alias("offer"))
-        updated = labels.join(offers, "name", "left").select(
-            "name",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
-        )
-        if (round_no + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        changed = updated.where("changed").limit(1).count()
-        # The new round is materialised, so the one before it can leave the cache.
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("name", "component")
-        if changed == 0:
-            break
-    edges.unpersist()
+def connected_components(points: DataFrame) -> DataFrame:
+    """Each vertex with the smallest name reachable from it and its component's size."""
+    labels = component_labels(clean_points(points).select("fileNameA", "fileNameB"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("name", "component", "size")
+    return labels.withColumnRenamed("vertex", "name").join(sizes, "component").select("name", "component", "size")
 
 
 def pagerank(
     points: DataFrame,
     damping: float = 0.85,
-    tol: float | None = None,
-    max_rounds: int = 1000,
+    tol: float = 1e-6,
 ) -> DataFrame:
     """PageRank over the directed document graph (one edge per distinct ordered pair).
 
     Dangling vertices spread their rank evenly over all vertices. Power
-    iteration runs until the L1 change of a round drops below ``tol``, by
-    default ``1e-7 / V``, which bounds every vertex's relative error far
-    below 1e-4. Each round is checkpointed, so the plan stays one round long
-    and a lost executor costs at most one round.
+    iteration runs until no vertex changes by more than ``tol`` of its rank, at
+    any number of vertices; what later rounds could still add is then below
+    ``tol / (1 - damping)`` of it. Each round is checkpointed, so the plan
+    stays one round long and a lost executor costs at most one round.
     """
     spark = points.sparkSession
     work_dir(spark)
@@ -152,11 +115,11 @@ def pagerank(
     n = vertices.count()
     if n == 0:
         return vertices.select("name", F.lit(0.0).alias("rank"))
-    tol = 1e-7 / n if tol is None else tol
     ranks = vertices.select("name", "out", F.lit(1.0 / n).alias("rank"))
     # Rank mass of the vertices without out-edges, spread evenly over all vertices.
     dangling = vertices.where(F.col("out").isNull()).count() / n
-    for _ in range(max_rounds):
+    change = 1.0
+    while change > tol:
         contrib = (
             edges.join(ranks.select(F.col("name").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("name"))
@@ -175,13 +138,11 @@ def pagerank(
             )
             .checkpoint()
         )
-        delta, dangling = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
             F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = new.select("name", "out", "rank")
-        if delta < tol:
-            break
     return ranks.select("name", "rank")
 
 

@@ -33,6 +33,8 @@ BEGINNING_BYTES = 5
 TOXIC_FROM = 0.7
 #: Ends every window, so that each of them is worth compressing and lengths can be compared.
 FILLER = b" " * 64
+#: The compressor finds nothing in the outermost bytes of a dictionary.
+EDGE = 16
 _LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -128,8 +130,8 @@ def build_dictionaries(texts: DataFrame) -> tuple[bytes, bytes]:
         return b"\n".join(b" " + b for b in sorted(found, key=lambda b: (found[b], b))) + b"\n"
 
     toxic, ordinary = content("toxic", "ordinary"), content("ordinary", "toxic")
-    size = max(len(toxic), len(ordinary), 16)
-    return toxic.rjust(size, b"\n"), ordinary.rjust(size, b"\n")
+    size = max(len(toxic), len(ordinary)) + EDGE
+    return tuple(content.rjust(size, b"\n") + b"\n" * EDGE for content in (toxic, ordinary))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

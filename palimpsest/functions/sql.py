@@ -84,12 +84,9 @@ def _lemma_udf(spark: SparkSession, lexicon: DataFrame, rules: DataFrame):
         return w
 
     # Runs of Unicode letters or underscores, as in the DataFrame lemmatiser.
-    try:
-        import regex
+    import regex
 
-        letters = regex.compile(r"[\p{L}_]+")
-    except ImportError:
-        letters = re.compile(r"[^\W\d]+")
+    letters = regex.compile(r"[\p{L}_]+")
 
     def lemmatize(texts):
         fs, sx = shared.value

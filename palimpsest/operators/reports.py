@@ -98,7 +98,7 @@ def faculty_counts(first_pages: DataFrame) -> DataFrame:
     same archive layout gives the same faculties on every file system.
     """
     local = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    faculty = F.element_at(F.split(local, "/"), 3)
+    faculty = F.try_element_at(F.split(local, "/"), F.lit(3))
     return (
         first_pages.select(
             faculty.alias("faculty"), tx.year_of("text").alias("year"), tx.document_kind("text").alias("kind")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ from palimpsest.sources import files as fl
 from palimpsest.sources import sinks
 from palimpsest.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+
 def report_order() -> list:
     """Year descending, then kind descending, NULL year last."""
     return [F.col("at_year").desc_nulls_last(), F.col("kind").desc_nulls_last()]
@@ -42,6 +46,7 @@ def write_page_report(pages: DataFrame, path: str) -> PageReport:
 def page_report(spark: SparkSession, tables: str) -> DataFrame:
     """Theses by year and degree kind from the page table's first pages, as a sorted CSV report."""
     result = write_page_report(read_table(spark, tables, "thesis_pages"), new_output_path(spark, "page-report"))
+    log.info("%d first pages reported", result.first_pages)
     return result.report
 
 

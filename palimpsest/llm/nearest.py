@@ -33,6 +33,8 @@ TRIED_QUERIES = 500
 NEIGHBOURS = 24
 #: Lists are dealt over several tasks when they would hold more rows than this.
 TASK_VECTORS = 50_000
+#: So many vectors are compared with all centroids at once.
+BLOCK = 1024
 
 
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -64,11 +66,27 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0)
 
 
-def lists_kept(apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of squared distances to all centroids: the nearest lists, and which of them keep the vector."""
-    near = np.argsort(apart, axis=1)[:, :COPIES]
-    ordered = np.take_along_axis(apart, near, 1)
-    return near, ordered <= BORDER_RATIO**2 * ordered[:, :1]
+def lists_kept(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point: the nearest lists, and which of them keep it. Works in blocks, so memory stays small."""
+    near, kept = [np.empty((0, min(COPIES, len(centroids))), int)], [np.empty((0, min(COPIES, len(centroids))), bool)]
+    for begin in range(0, len(points), BLOCK):
+        apart = distances(points[begin : begin + BLOCK], centroids)
+        near.append(np.argsort(apart, axis=1)[:, :COPIES].copy())
+        ordered = np.take_along_axis(apart, near[-1], 1)
+        kept.append(ordered <= BORDER_RATIO**2 * ordered[:, :1])
+    return np.concatenate(near), np.concatenate(kept)
+
+
+def true_neighbours(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` nearest rows of the sample to each query, which is itself in the sample, by comparing with all."""
+    k = min(k, len(sample) - 1)
+    found = [np.empty((0, k), int)]
+    for begin in range(0, len(queries), 32):
+        apart = distances(queries[begin : begin + 32], sample)
+        nearest = np.argpartition(apart, k, axis=1)[:, : k + 1]
+        order = np.argsort(np.take_along_axis(apart, nearest, 1), axis=1)
+        found.append(np.take_along_axis(nearest, order, 1)[:, 1:])
+    return np.concatenate(found)
 
 
 def reach(sample: np.ndarray, centroids: np.ndarray, k: int) -> tuple[int, float]:
@@ -78,8 +96,8 @@ def reach(sample: np.ndarray, centroids: np.ndarray, k: int) -> tuple[int, float
     With all vectors neighbours are nearer still, so this errs to the safe side.
     """
     queries = sample[:: max(1, len(sample) // TRIED_QUERIES)]
-    true = np.argsort(distances(queries, sample), axis=1)[:, 1 : k + 1]
-    near, kept = lists_kept(distances(sample, centroids))
+    true = true_neighbours(queries, sample, k)
+    near, kept = lists_kept(sample, centroids)
     apart = distances(queries, centroids)
     places = np.argsort(np.argsort(apart, axis=1), axis=1)
     rows = np.arange(len(queries))[:, None, None]
@@ -165,24 +183,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_
     result = "query_id long, rank int, vec_id long, score double"
     if not count:
         return spark.createDataFrame([], result)
-    sample = distinct.select("vector").orderBy(F.xxhash64("rep")).limit(FITTED_VECTORS).toPandas()["vector"]
-    sample = lifted(np.stack(sample.to_numpy()), longest)
+
+    def matrix(arrays: pa.Array) -> np.ndarray:
+        return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+    sample = distinct.orderBy(F.xxhash64("rep")).limit(FITTED_VECTORS).select("vector").toArrow()
+    sample = lifted(matrix(sample["vector"].combine_chunks()), longest)
     lists = min(MAX_LISTS, max(1, count // LIST_VECTORS))
     centroids = balanced_centroids(sample, lists)
     probes, ratio = reach(sample, centroids, k)
     shared = spark.sparkContext.broadcast(CentroidGraph(centroids))
 
-    def matrix(arrays: pa.Array) -> np.ndarray:
-        return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
-
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def lists_of(arrays: pa.Array) -> pa.Array:
-        kept = []
-        for begin in range(0, len(arrays), 4096):
-            block = lifted(matrix(arrays.slice(begin, 4096)), longest)
-            near, close = lists_kept(distances(block, shared.value.centroids))
-            kept += [lists[c] for lists, c in zip(near, close)]
-        return pa.array(kept, pa.list_(pa.int32()))
+        near, kept = lists_kept(lifted(matrix(arrays), longest), shared.value.centroids)
+        return pa.array([lists[close] for lists, close in zip(near, kept)], pa.list_(pa.int32()))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def lists_to_read(arrays: pa.Array) -> pa.Array:

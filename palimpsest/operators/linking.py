@@ -179,35 +179,39 @@ def _idf(df: Column, n: Column) -> Column:
     return F.log(1.0 + (n - df + 0.5) / (df + 0.5))
 
 
-def score_links(probes: DataFrame, targets: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
-    """Phrase links with a BM25 score computed over all targets, rounded to 6 places.
+def score_texts(pairs: DataFrame, probes: DataFrame, targets: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """Text pairs with a BM25 score computed over all targets, rounded to 6 places.
 
     For a probe with tokens ``t_1..t_m`` and a target of ``len`` tokens in
     which the probe's run starts at ``f`` positions, the score is
     ``sum_i idf(t_i) * f * (k1 + 1) / (f + k1 * (1 - b + b * len / avg_len))``
     with ``idf(t) = ln(1 + (N - df(t) + 0.5) / (df(t) + 0.5))``. The fraction
     does not depend on ``i``, so the idf sum is computed once per probe text.
+    A target that holds the probe only with slack counts as one occurrence.
     """
     stats, token_df = target_statistics(targets)
     # One-row corpus statistics, evaluated once as scalar subqueries.
     n_targets = stats.select("n_targets").scalar()
     avg_len = stats.select("avg_len").scalar()
-    pairs = text_links(probes, targets)
-    probe_texts = pairs.select("text_a", "tokens_a").dropDuplicates(["text_a"])
     idf_sum = (
-        probe_texts.select("text_a", F.explode("tokens_a").alias("token"))
+        _texts(probes, "a")
+        .select("text_a", F.explode("tokens_a").alias("token"))
         .join(token_df, "token", "left")
         .groupBy("text_a")
         .agg(F.sum(_idf(F.coalesce("df", F.lit(0)), n_targets)).alias("idf_sum"))
     )
-    f = run_count(F.col("tokens_a"), F.col("tokens_b"))
+    f = F.greatest(run_count(F.col("tokens_a"), F.col("tokens_b")), F.lit(1))
     norm = F.lit(k1) * (1 - b + b * F.size("tokens_b") / avg_len)
-    scored = (
+    return (
         pairs.withColumn("f", f)
         .join(idf_sum, "text_a")
         .withColumn("score", F.round(F.col("idf_sum") * F.col("f") * (k1 + 1) / (F.col("f") + norm), 6))
     )
-    return _expand(scored, probes, targets, ["score"])
+
+
+def score_links(probes: DataFrame, targets: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """Every phrase link with its BM25 score."""
+    return _expand(score_texts(text_links(probes, targets), probes, targets, k1, b), probes, targets, ["score"])
 
 
 def _target_order() -> list[Column]:
@@ -224,6 +228,38 @@ def top_hits(scored: DataFrame, k: int = 4) -> DataFrame:
     return scored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def _enough_targets(hits: DataFrame, text: str, order: list[Column], k: int) -> DataFrame:
+    """Of the targets under each ``text``, enough for the ``k`` best outside any one file.
+
+    At most ``k`` are kept per file, then the first ``2 * k``: whichever file
+    the probe is in takes away at most ``k`` of them.
+    """
+    order = [*order, *_target_order()]
+    in_file = Window.partitionBy(text, "fileName_b").orderBy(*order)
+    overall = Window.partitionBy(text).orderBy(*order)
+    few = hits.withColumn("_rank", F.row_number().over(in_file)).where(F.col("_rank") <= k)
+    return few.withColumn("_rank", F.row_number().over(overall)).where(F.col("_rank") <= 2 * k).drop("_rank")
+
+
+def best_links(probes: DataFrame, targets: DataFrame, k: int = 4, slop: int = 0) -> DataFrame:
+    """The ``k`` best-scored links of every probe, as ``top_hits`` over all scored links.
+
+    A score belongs to a pair of texts, so targets are cut per text before
+    the probes' copies are joined. A passage in ``n`` documents then makes
+    rows in proportion to ``n``, where all of its links would be ``n`` squared.
+    """
+    pairs = text_links_near(probes, targets, slop) if slop > 0 else text_links(probes, targets)
+    scored = score_texts(pairs, probes, targets).select("text_a", "text_b", "score")
+    a = probes.select(_token_string(F.col("tokens")).alias("text_a"), *[F.col(c).alias(f"{c}_a") for c in KEY])
+    b = targets.where(F.col("fileName").isNotNull()).select(
+        _token_string(F.col("tokens")).alias("text_b"), *[F.col(c).alias(f"{c}_b") for c in KEY]
+    )
+    hits = scored.join(_enough_targets(b, "text_b", [], k), "text_b")
+    hits = _enough_targets(hits, "text_a", [F.col("score").desc()], k)
+    links = a.join(hits, "text_a").where(F.col("fileName_a") != F.col("fileName_b"))
+    return top_hits(links.select(*LINK_COLUMNS, "score"), k)
+
+
 def best_hit_per_file(top: DataFrame) -> DataFrame:
     """Of a probe's kept links, the best one per matched file (ties to the smaller target key)."""
     w = Window.partitionBy(*KEY_A, "fileName_b").orderBy(
@@ -232,11 +268,6 @@ def best_hit_per_file(top: DataFrame) -> DataFrame:
     return top.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def distinct_links(links: DataFrame) -> DataFrame:
-    """One row per ordered pair of sentence keys; A to B and B to A both stay."""
-    return links.dropDuplicates(LINK_COLUMNS)
-
-
 def nest_hits(top: DataFrame) -> DataFrame:
     """One row per probe with its kept hits ordered by score, then target key."""
     hit = F.struct(
@@ -320,6 +351,59 @@ def reuse_share(searchable: DataFrame, probes: DataFrame, targets: DataFrame) ->
     )
 
 
+def links_by_year(probes: DataFrame, targets: DataFrame, years: DataFrame) -> DataFrame:
+    """Phrase links counted by the years of the probe's and the target's file: ``(year_a, year_b, links)``.
+
+    ``years`` holds one row per ``name`` with its ``year``. No link is built:
+    sentences are counted per text and year, the counts multiplied for each
+    pair of texts, and the pairs that lie within one file taken off again.
+    """
+    pairs = text_links(probes, targets).select("text_a", "text_b")
+
+    def per_file(sentences: DataFrame, side: str) -> DataFrame:
+        text = _token_string(F.col("tokens")).alias(f"text_{side}")
+        counted = sentences.groupBy(text, "fileName").agg(F.count(F.lit(1)).alias(f"n_{side}"))
+        named = years.select(F.col("name").alias("fileName"), F.col("year").alias(f"year_{side}"))
+        return counted.join(named, "fileName", "left")
+
+    def per_year(files: DataFrame, side: str) -> DataFrame:
+        return files.groupBy(f"text_{side}", f"year_{side}").agg(F.sum(f"n_{side}").alias(f"n_{side}"))
+
+    a, b = per_file(probes, "a"), per_file(targets, "b")
+    product = F.col("n_a") * F.col("n_b")
+    every = pairs.join(per_year(a, "a"), "text_a").join(per_year(b, "b"), "text_b")
+    within = pairs.join(a, "text_a").join(b, ["text_b", "fileName"])
+    counts = every.select("year_a", "year_b", product.alias("n")).unionByName(
+        within.select("year_a", "year_b", (-product).alias("n"))
+    )
+    return counts.groupBy("year_a", "year_b").agg(F.sum("n").alias("links")).where("links > 0")
+
+
+def likely_sources(probes: DataFrame, targets: DataFrame, years: DataFrame) -> DataFrame:
+    """Per document, the older documents it is linked with and how many of its sentences are.
+
+    A sentence counts once per source, whether it was found there or holds a
+    sentence of the source. Documents of the same or an unknown year are no source.
+    """
+    pairs = text_links(probes, targets).select("text_a", "text_b")
+
+    def located(sentences: DataFrame, text: str) -> DataFrame:
+        return sentences.select(_token_string(F.col("tokens")).alias(text), *KEY)
+
+    def sources(sentences: DataFrame, text: str) -> DataFrame:
+        return sentences.select(_token_string(F.col("tokens")).alias(text), F.col("fileName").alias("source")).distinct()
+
+    found = pairs.join(located(probes, "text_a"), "text_a").join(sources(targets, "text_b"), "text_b")
+    holding = pairs.join(located(targets, "text_b"), "text_b").join(sources(probes, "text_a"), "text_a")
+    linked = found.select(*KEY, "source").unionByName(holding.select(*KEY, "source"))
+    known = years.where(F.col("year").isNotNull())
+    dated = linked.join(known.select(F.col("name").alias("fileName"), "year"), "fileName").join(
+        known.select(F.col("name").alias("source"), F.col("year").alias("source_year")), "source"
+    )
+    older = dated.where(F.col("source_year") < F.col("year")).distinct()
+    return older.groupBy("fileName", "source", "year", "source_year").agg(F.count(F.lit(1)).alias("sentences"))
+
+
 def corpus_counts(documents: DataFrame, searchable: DataFrame) -> DataFrame:
     """Documents, sentences, eligible probes and searchable targets, as one row."""
     doc_counts = documents.agg(

@@ -115,3 +115,26 @@ def cover_years(pages: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.max(tx.year_of("page")).alias("year"))
     )
+
+
+def cover_kinds(pages: DataFrame) -> DataFrame:
+    """Each document's cover year and degree kind; of several covers, the first rule that any meets decides."""
+    kind = tx.document_kind("page")
+    labels = F.array(*[F.lit(label) for _, label in tx.KIND_RULES], F.lit(tx.KIND_DEFAULT))
+    return (
+        corpus.first_pages(pages)
+        .groupBy("name")
+        .agg(F.max(tx.year_of("page")).alias("year"), F.min_by(kind, F.array_position(labels, kind)).alias("kind"))
+    )
+
+
+def share_by_kind(shares: DataFrame, covers: DataFrame) -> DataFrame:
+    """Per-document reuse shares summed by cover year and degree kind; documents without a cover are ``misc``."""
+    known = shares.join(covers.withColumnRenamed("name", "fileName"), "fileName", "left")
+    return (
+        known.groupBy("year", F.coalesce("kind", F.lit(tx.KIND_DEFAULT)).alias("kind"))
+        .agg(
+            F.count(F.lit(1)).alias("documents"), F.sum("eligible").alias("eligible"), F.sum("linked").alias("linked")
+        )
+        .withColumn("share", F.col("linked") / F.col("eligible"))
+    )

@@ -82,6 +82,7 @@ TABLES = {
     "thesis_files": FILES,
     "thesis_pages": PAGES,
     "thesis_documents": DOCUMENTS,
+    "thesis_covers": PAGES,
     "match_points": POINTS,
     "lemma_forms": LEXICON,
     "lemma_suffixes": SUFFIX_RULES,

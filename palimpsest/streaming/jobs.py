@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +140,10 @@ def link_stream(spark: SparkSession, source: str, root: str, files_per_batch: in
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = spark.read.schema(SEARCHABLE_SCHEMA).parquet(store).where(F.col("batch") < batch_id)
-        fresh = linking.searchable_sentences(batch).join(earlier.select(*linking.KEY), linking.KEY, "left_anti")
+        arrived, known = linking.searchable_sentences(batch), earlier.select(*linking.KEY)
+        # A missing page number equals a missing page number: such a sentence is linked once too.
+        same = reduce(and_, [arrived[c].eqNullSafe(known[c]) for c in linking.KEY])
+        fresh = arrived.join(known, same, "left_anti")
         _write_batch(fresh.withColumn("batch", F.lit(batch_id).cast("long")), store)
         fresh = spark.read.schema(SEARCHABLE_SCHEMA).parquet(store).where(F.col("batch") == batch_id)
         everything = earlier.unionByName(fresh)

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ("thesis_files", "thesis_pages", "thesis_documents", "match_points", "lemma_forms", "lemma_suffixes")
+TABLES = ("thesis_files", "thesis_pages", "thesis_documents", "thesis_covers", "match_points", "lemma_forms", "lemma_suffixes")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -34,6 +34,9 @@ LONG_KIND_RULES = (
     ("doktorsk", "doktorska-disertacija"),
 )
 
+# Abbreviations that end in a dot without ending a sentence.
+ABBREVIATIONS = ("npr.", "dr.", "mag.", "št.")
+
 YEAR_PATTERN = "20[0-9]{2}"
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 WORD_PATTERN = r"[\p{L}_]{3,}"
@@ -59,12 +62,17 @@ def clean_text(text: Column | str) -> Column:
     return F.regexp_replace(stripped, "[ \n]+", " ")
 
 
-def split_sentences(text: Column | str) -> Column:
+def split_sentences(text: Column | str, abbreviations: tuple[str, ...] = ()) -> Column:
     """Clean the text and split it at every space that directly follows ``.``, ``!`` or ``?``.
 
-    Empty pieces are dropped; a NULL text gives NULL.
+    A space after one of ``abbreviations`` (whole words, in any case) does not
+    split. Empty pieces are dropped; a NULL text gives NULL.
     """
-    pieces = F.split(clean_text(text), r"(?<=[.!?]) ", -1)
+    end = r"(?<=[.!?])"
+    if abbreviations:
+        names = "|".join(r"\Q" + a + r"\E" for a in abbreviations)
+        end += r"(?<!(?<![\p{L}\p{N}])(?iu:" + names + "))"
+    pieces = F.split(clean_text(text), end + " ", -1)
     return F.filter(pieces, lambda s: s != "")
 
 
@@ -78,10 +86,10 @@ def utf16_units(text: Column | str) -> Column:
     return F.regexp_extract_all(F.hex(F.encode(_col(text), "UTF-16BE")), F.lit("(.{4})"), 1)
 
 
-def page_sentences(page_number: Column | str, text: Column | str) -> Column:
+def page_sentences(page_number: Column | str, text: Column | str, abbreviations: tuple[str, ...] = ()) -> Column:
     """The sentence structs of one page: page number, index from 0, UTF-16 length, text."""
     return F.transform(
-        split_sentences(text),
+        split_sentences(text, abbreviations),
         lambda s, i: F.struct(
             _col(page_number).alias("pageNumber"),
             i.alias("sentenceIndex"),

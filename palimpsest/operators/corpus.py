@@ -148,7 +148,7 @@ def split_page_sentences(pages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_documents(files: DataFrame, sep: str = "\n\n") -> DataFrame:
+def ingest_documents(files: DataFrame, sep: str = "\n\n", abbreviations: tuple[str, ...] = ()) -> DataFrame:
     """Turn a file listing into documents rows, one per path, without a shuffle.
 
     ``document`` is the pages joined by ``sep``, unaltered; ``sentences`` lists
@@ -158,7 +158,7 @@ def ingest_documents(files: DataFrame, sep: str = "\n\n") -> DataFrame:
     from palimpsest.sources.files import page_texts
 
     pages = page_texts("content")
-    sentences = F.flatten(F.transform(pages, lambda p, i: tx.page_sentences((i + 1).cast("int"), p)))
+    sentences = F.flatten(F.transform(pages, lambda p, i: tx.page_sentences((i + 1).cast("int"), p, abbreviations)))
     return files.select(
         tx.base_name("path").alias("fileName"),
         F.coalesce(F.array_join(pages, sep), F.lit("")).alias("document"),

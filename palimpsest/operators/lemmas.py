@@ -7,7 +7,7 @@ lower-cased form, the word with its longest matching suffix rule applied
 (case-sensitive, suffix shorter than the word), or itself.
 
 Resolution works on the *distinct* words of the whole input, as joins against
-the lexicon and the rules, and pages are then rewritten by position. No
+the lexicon and the rules, and pages are then rewritten in place. No
 dictionary is loaded into Python and nothing is collected to the driver.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 PIECE_PATTERN = r"[\p{L}_]+|[^\p{L}_]+"
 WORD_PATTERN = r"[\p{L}_]{3,}"
-IS_WORD = r"\A[\p{L}_]{3,}\z"
 
 
 def _suffix_candidates(words: DataFrame, rules: DataFrame) -> DataFrame:
@@ -54,46 +53,19 @@ def resolve_one(words: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataF
 def lemmatize(df: DataFrame, column: str, lexicon: DataFrame, rules: DataFrame, output: str = "lemmatized") -> DataFrame:
     """Add ``output``: ``column`` with every word replaced by its lemma.
 
-    The text is cut into letter runs and other runs; each distinct word is
-    resolved once; the pieces are put back in order. NULL gives NULL.
-
-    Each input row is read once and becomes one record holding the row
-    (position 0) plus one small record per piece, all under one row number;
-    a single grouping by that number rebuilds the row. Only word pieces are
-    keyed by their text in the vocabulary join: every other piece gets a key
-    of its own, so the very common separators (a space, a comma) never pile
-    up on one join key.
+    Each distinct word is resolved once. Only the distinct words of each
+    distinct text are shuffled; they come back as one map of the words that
+    change, and the text is rewritten in its own row. NULL gives NULL.
     """
-    others = [c for c in df.columns if c != output]
     text = F.col(column)
-    # The row number is fixed before the explode, so all records of a row share it.
-    numbered = df.select(
-        F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_orig"), text.alias("_text_in")
-    ).select(
-        "_row",
-        "_orig",
-        F.posexplode_outer(F.concat(F.array(F.lit(None).cast("string")), F.regexp_extract_all("_text_in", F.lit(PIECE_PATTERN), 0))).alias("pos", "piece"),
-    )
-    is_piece = F.coalesce(F.col("pos"), F.lit(0)) > 0
-    records = numbered.select(
-        "_row",
-        F.when(~is_piece, F.col("_orig")).alias("_orig"),
-        "pos",
-        "piece",
-        F.when(is_piece & F.col("piece").rlike(IS_WORD), F.col("piece"))
-        .otherwise(F.concat(F.lit("\u0000"), F.col("_row").cast("string"), F.lit(":"), F.col("pos").cast("string")))
-        .alias("_key"),
-    )
-    words = df.select(F.explode(F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)).alias("word")).where(F.col("word").rlike(IS_WORD))
-    resolved = resolve_one(words, lexicon, rules)
-    swapped = records.join(resolved, records["_key"] == resolved["word"], "left")
-    piece_out = F.when(is_piece, F.struct("pos", F.coalesce("lemma", "piece").alias("out")))
-    rebuilt = swapped.groupBy("_row").agg(
-        F.first("_orig", ignorenulls=True).alias("_orig"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(piece_out)), lambda x: x["out"]), "").alias("_text"),
-    )
-    out = F.when(F.col(f"_orig.{column}").isNotNull(), F.col("_text"))
-    return rebuilt.select(*[F.col(f"_orig.{c}").alias(c) for c in others], out.alias(output))
+    rows = df.drop(output).withColumn("_digest", F.sha2(text, 256))
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0))
+    words = rows.select("_digest", F.explode(found).alias("word")).distinct()
+    changed = words.join(resolve_one(words, lexicon, rules), "word").where(F.col("word") != F.col("lemma"))
+    maps = changed.groupBy("_digest").agg(F.map_from_entries(F.collect_list(F.struct("word", "lemma"))).alias("_lemmas"))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)
+    rewritten = F.array_join(F.transform(pieces, lambda p: F.coalesce(F.try_element_at("_lemmas", p), p)), "")
+    return rows.join(maps, "_digest", "left").withColumn(output, rewritten).drop("_digest", "_lemmas")
 
 
 def lemma_frequencies(pages: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataFrame:

@@ -162,6 +162,15 @@ def validate_documents(documents: DataFrame) -> DataFrame:
 VALIDATION_COLUMNS = ["fileName", "n_sentences", "bad_length", "bad_index", "bad_page", "unclean", "valid"]
 
 
-def file_readability(files: DataFrame) -> DataFrame:
-    """Path and readability of every file."""
-    return files.select("path", readable("content").alias("readable"))
+def validate_pages(pages: DataFrame) -> DataFrame:
+    """Distinct pages with their number of copies and the reason why a page must not be used, if any.
+
+    ``bad number``: below 1. ``failed``: no text, or the extractor's error
+    message. ``conflict``: another text that did not fail has the same name
+    and number. A failed page never holds a good one back.
+    """
+    distinct = pages.groupBy("name", "number", "page").agg(F.count(F.lit(1)).alias("copies"))
+    failed = F.col("page").isNull() | F.col("page").rlike(r"\A#getText error [0-9]+\z")
+    good = distinct.where(~failed).groupBy("name", "number").agg(F.count(F.lit(1)).alias("_texts"))
+    reason = F.when(F.col("number") < 1, "bad number").when(failed, "failed").when(F.col("_texts") > 1, "conflict")
+    return distinct.join(good, ["name", "number"], "left").select("name", "number", "page", "copies", reason.alias("reason"))

@@ -123,8 +123,7 @@ FROM thesis_pages
 
 def sql_page_functions(spark: SparkSession, tables: str) -> DataFrame:
     """The project's scalar SQL functions applied to the page table from SQL."""
-    forms, rules = _lexicon(spark, tables)
-    sqlfn.register_functions(spark, forms, rules)
+    sqlfn.register_functions(spark)
     sqlfn.register_views(thesis_pages=_pages(spark, tables))
     return spark.sql(SQL_PAGE_FUNCTIONS)
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from compare import spark_rows
 from locations import data_dir
+from palimpsest import schemas
 from palimpsest.operators import corpus, linking, reports
 from palimpsest.sources.tables import read_table
 from palimpsest.streaming import jobs
@@ -63,3 +64,17 @@ def test_link_stream_finds_every_link_once(spark):
     searchable = linking.searchable_sentences(documents)
     batch = linking.link_phrases(linking.probes_of(searchable), linking.targets_of(searchable))
     assert rows(links) == rows(batch)
+
+
+def test_link_stream_links_a_sentence_without_page_number_once(spark):
+    # A made-up sentence, long enough to be searched for.
+    text = "beseda za besedo teče " * 6
+    rows = [(name, text, [(None, 0, len(text), text)]) for name in ("a", "b")]
+    documents = spark.createDataFrame(rows, schemas.DOCUMENTS)
+    root = tempfile.mkdtemp(prefix="run-")
+    source, out = os.path.join(root, "documents"), os.path.join(root, "links")
+    os.makedirs(source)
+    for part in ("part-a.parquet", "part-b.parquet"):
+        pq.write_table(documents.toArrow(), os.path.join(source, part))
+        links = jobs.link_stream(spark, source, out)
+    assert sorted((r.fileName_a, r.fileName_b) for r in links.collect()) == [("a", "b"), ("b", "a")]

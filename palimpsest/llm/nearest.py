@@ -218,6 +218,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_
         _best_in_list(k + 1), "query_id long, rep long, score double"
     )
     hits = hits.groupBy("query_id", "rep").agg(F.max("score").alias("score"))
+    # Each distinct vector stands for one id at least, so k + 1 of them hold the k best ids besides the query's own.
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "rep")
+    hits = hits.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     found = hits.join(distinct.select("rep", "ids"), "rep").select("query_id", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.where("vec_id <> query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -31,7 +31,9 @@ COPIES, BORDER_RATIO = 4, 1.15
 REACHED = 0.99
 TRIED_QUERIES = 500
 NEIGHBOURS = 24
-#: Lists are dealt over several tasks when they would hold more rows than this.
+#: Neighbouring lists share a shelf: a query is sent to each shelf once, and gets one short answer from it.
+SHELVES = 32
+#: A shelf is dealt over several tasks when it would hold more rows than this.
 TASK_VECTORS = 50_000
 #: So many vectors are compared with all centroids at once.
 BLOCK = 1024
@@ -146,20 +148,30 @@ def usable_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return found.where(F.size("vector") == (length["length"] if length else 0))
 
 
-def _best_in_list(k: int):
+def _best_on_shelf(k: int):
     def best(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        """The ``k`` best vectors of one list for each query that reads it, and all that tie with the last."""
+        """The ``k`` best vectors for each query in those lists of one shelf that it reads."""
+        found = [pd.DataFrame({"query_id": [], "rep": [], "score": []}).astype({"query_id": "int64", "rep": "int64"})]
         if not len(queries) or not len(rows):
-            return pd.DataFrame({"query_id": [], "rep": [], "score": []}).astype({"query_id": "int64", "rep": "int64"})
+            return found[0]
+        rows = rows.sort_values("list")
         stored, ids = np.stack(rows["vector"].to_numpy()), rows["rep"].to_numpy()
-        found = []
-        for begin in range(0, len(queries), 1024):
-            block = queries.iloc[begin : begin + 1024]
-            scores = np.stack(block["vector"].to_numpy()) @ stored.T
-            last = np.partition(scores, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
-            query, row = np.nonzero(scores >= last[:, None])
-            found.append((block["query_id"].to_numpy()[query], ids[row], scores[query, row]))
-        return pd.DataFrame({name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("query_id", "rep", "score"))})
+        lists, begins = np.unique(rows["list"].to_numpy(), return_index=True)
+        bounds = list(zip(lists, begins, [*begins[1:], len(ids)]))
+        for first in range(0, len(queries), BLOCK):
+            block = queries.iloc[first : first + BLOCK]
+            vectors, names = np.stack(block["vector"].to_numpy()), block["query_id"].to_numpy()
+            reader, read = np.repeat(np.arange(len(block)), block["lists"].map(len)), np.concatenate(block["lists"].to_numpy())
+            hits = [found[0]]
+            for one, begin, end in bounds:
+                readers = reader[read == one]
+                scores = vectors[readers] @ stored[begin:end].T
+                place = max(0, end - begin - k)
+                query, row = np.nonzero(scores >= np.partition(scores, place, axis=1)[:, place, None])
+                hits.append(pd.DataFrame({"query_id": names[readers[query]], "rep": ids[begin + row], "score": scores[query, row]}))
+            ranked = pd.concat(hits).sort_values(["score", "rep"], ascending=[False, True])
+            found.append(ranked.drop_duplicates(["query_id", "rep"]).groupby("query_id").head(k))
+        return pd.concat(found)
 
     return best
 
@@ -208,14 +220,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_
             read.append(ids[apart <= ratio**2 * apart[0]])
         return pa.array(read, pa.list_(pa.int32()))
 
-    parts = 1 + int(count * COPIES / len(centroids)) // TASK_VECTORS
+    width = -(-len(centroids) // SHELVES)
+    parts = 1 + int(count * COPIES * width / len(centroids)) // TASK_VECTORS
+    shelf = F.floor(F.col("list") / width).cast("int").alias("shelf")
+    part = F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int").alias("part")
     postings = distinct.select("rep", "vector", F.explode(lists_of("vector")).alias("list"))
-    postings = postings.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int"))
+    postings = postings.select("rep", "vector", "list", shelf, part)
     asked = usable_vectors(queries, vec_id, vector).distinct().withColumnRenamed("id", "query_id")
-    reading = asked.select("query_id", "vector", F.explode(lists_to_read("vector")).alias("list"))
+    reading = asked.select("query_id", "vector", lists_to_read("vector").alias("lists"))
+    shelves = F.array_distinct(F.transform("lists", lambda x: F.floor(x / width).cast("int")))
+    reading = reading.select("query_id", "vector", "lists", F.explode(shelves).alias("shelf"))
     reading = reading.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    hits = reading.groupBy("list", "part").cogroup(postings.groupBy("list", "part")).applyInPandas(
-        _best_in_list(k + 1), "query_id long, rep long, score double"
+    hits = reading.groupBy("shelf", "part").cogroup(postings.groupBy("shelf", "part")).applyInPandas(
+        _best_on_shelf(k + 1), "query_id long, rep long, score double"
     )
     hits = hits.groupBy("query_id", "rep").agg(F.max("score").alias("score"))
     # Each distinct vector stands for one id at least, so k + 1 of them hold the k best ids besides the query's own.

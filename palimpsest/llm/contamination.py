@@ -38,7 +38,8 @@ REPETITIONS = 3
 #: Items held against the documents at once; more are searched in blocks.
 ITEMS_PER_BLOCK = 20_000
 #: By the least number of words of an item: steps of the walk and how many of them are sampled.
-WALKS = {5: (6, 4), 12: (18, 6)}
+#: An item needs room for many windows between its edits, so only long ones take long walks.
+WALKS = {5: (4, 3), 10: (6, 4), 40: (18, 6)}
 #: Letters and digits make words; case and punctuation make no difference.
 WORDS = byte_classes(punctuation=0)
 

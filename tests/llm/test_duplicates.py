@@ -89,3 +89,18 @@ def test_edited_benchmark_items_are_found(spark, rate, recall):
     assert not {h for h in hits if h[0] != h[1]}
     none = contamination.contained_items(spark, "text", bench.limit(0))
     assert docs.where(F.size(none) > 0).count() == 0
+
+
+@pytest.mark.parametrize("length", [*range(5, 26), 30, 39, 40, 60])
+def test_items_of_every_length_are_found_at_full_slack(length):
+    rng = np.random.default_rng(length)
+    items = [rng.integers(1, 2**63, length, dtype=np.uint64) for _ in range(200)]
+    texts = []
+    for item in items:
+        edited = item.copy()
+        places = rng.choice(length, length // 5, replace=False)
+        edited[places] = rng.integers(1, 2**63, length // 5, dtype=np.uint64)
+        texts.append(np.concatenate([rng.integers(1, 2**63, 30, dtype=np.uint64), edited]))
+    splits = np.cumsum([0, *map(len, texts)])
+    found = contamination.find_items(np.concatenate(texts), splits, items, contamination.index_items(items), 0.8)
+    assert sum(i in found.get(i, {}) for i in range(200)) >= 198

@@ -104,3 +104,15 @@ def test_items_of_every_length_are_found_at_full_slack(length):
     splits = np.cumsum([0, *map(len, texts)])
     found = contamination.find_items(np.concatenate(texts), splits, items, contamination.index_items(items), 0.8)
     assert sum(i in found.get(i, {}) for i in range(200)) >= 198
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = {1: "今日は天気がとても良いので散歩に行きます。", 2: "สวัสดีครับวันนี้อากาศดีมาก", 3: "Blue whale", 4: "你好", 5: "?!"}
+    texts = {
+        1: "彼は言った「今日は天気がとても悪いので、散歩に行きます」と。", 2: "ก่อน สวัสดีครับวันนี้อากาศดีมาก หลัง", 3: "One “blue whale”!",
+        4: "他说：你好。", 5: "blue and whale", 6: "blue", 7: "whale 你们好",
+    }
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = docs.select("doc_id", F.inline(contamination.contained_items(spark, "text", bench))).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0)}

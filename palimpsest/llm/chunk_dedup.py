@@ -112,32 +112,37 @@ def chunks(text: Column | str) -> Column:
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, begin, end, first_doc_id``: the passages to cut, in bytes of each text.
+    """``doc_id, begin, end, first_doc_id, text_hash``: the passages to cut, in bytes of the text with that ``xxhash64``.
 
     A passage repeats when a document with a smaller id holds its chunks, or
     the same document holds them further ahead; ``first_doc_id`` is the smallest
     id that holds any of them. Only passages of at least ``MIN_REPEAT_BYTES``
-    are given. Rows with a null id neither lend nor lose text; rows with the
-    same id count as one document that keeps what each of them has first.
+    are given. Rows with a null id neither lend nor lose text. Different texts
+    with the same id are documents of their own, in the order of their hashes;
+    rows equal in id and text count as one document.
     """
-    found = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.inline(chunks(text)))
+    found = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.inline(chunks(text))
+    )
     first = found.groupBy("digest").agg(
         F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies")
     )
     shared = found.join(first.where("copies > 1").drop("copies"), "digest")
-    in_document = Window.partitionBy("doc_id").orderBy("begin", "end")
-    same_chunk = Window.partitionBy("doc_id", "digest").orderBy("begin", "end")
-    repeats = shared.withColumn("earlier", F.min("begin").over(same_chunk)).where(
-        "doc_id > first_doc_id or earlier < begin"
+    in_document = Window.partitionBy("doc_id", "text_hash").orderBy("begin", "end")
+    same_chunk = Window.partitionBy("doc_id", "digest").orderBy("text_hash", "begin", "end")
+    place = F.struct("text_hash", "begin")
+    repeats = shared.withColumn("earliest", F.first(place).over(same_chunk)).where(
+        (F.col("doc_id") > F.col("first_doc_id")) | (F.col("earliest") < place)
     )
     repeats = repeats.withColumn(
         "starts", F.coalesce(F.col("begin") > F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     )
     runs = repeats.withColumn("run", F.sum(F.col("starts").cast("int")).over(in_document))
-    passages = runs.groupBy("doc_id", "run").agg(
+    passages = runs.groupBy("doc_id", "text_hash", "run").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")
     )
-    return passages.where(F.col("end") - F.col("begin") >= MIN_REPEAT_BYTES).drop("run")
+    long_enough = passages.where(F.col("end") - F.col("begin") >= MIN_REPEAT_BYTES)
+    return long_enough.select("doc_id", "begin", "end", "first_doc_id", "text_hash")
 
 
 @F.arrow_udf(T.StringType())
@@ -160,11 +165,12 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     A text that only repeats others becomes empty; its row stays.
     """
-    passages = repeated_passages(docs, doc_id, text).groupBy(F.col("doc_id").alias("_cut_id")).agg(
-        F.collect_list(F.struct("begin", "end")).alias("_cuts")
-    )
-    joined = docs.join(passages, F.col(doc_id) == F.col("_cut_id"), "left")
-    return joined.withColumn(text, _without(text, "_cuts")).drop("_cut_id", "_cuts")
+    passages = repeated_passages(docs, doc_id, text).groupBy(
+        F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash")
+    ).agg(F.collect_list(F.struct("begin", "end")).alias("_cuts"))
+    same_text = (F.col(doc_id) == F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_hash"))
+    joined = docs.join(passages, same_text, "left")
+    return joined.withColumn(text, _without(text, "_cuts")).drop("_cut_id", "_cut_hash", "_cuts")
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -116,3 +116,13 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
     found = docs.select("doc_id", F.inline(contamination.contained_items(spark, "text", bench))).collect()
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0)}
+
+
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    passage = prose(80)
+    texts = [(1, passage), (2, f"{'é' * 31} {passage} {prose(50)}"), (2, "ü " + " ".join(f"größe{i}" for i in range(300)))]
+    docs = spark.createDataFrame(texts + texts[2:], "doc_id long, text string")
+    cut = [r["text"] for r in chunk_dedup.cut_repeats(docs).collect()]
+    assert len(cut) == 4 and cut.count(texts[2][1]) == 2 and cut.count(passage) == 1
+    revised = spark.createDataFrame([(3, f"{passage} {prose(50)}"), (3, f"{prose(40)} {passage}")], "doc_id long, text string")
+    assert sum(passage[60:-60] in r["text"] for r in chunk_dedup.cut_repeats(revised).collect()) == 1

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palimpsest.llm.byte_bpe import encode_documents, rank_path
@@ -31,10 +31,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_components(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, and of several texts with that id the one with the smallest hash.
+
+    Rows without an id stay only where their group has no other.
+    """
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_components(marked, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = marked.select("_row", "doc_id").distinct().join(groups, "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = ids.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    # Equal rows share a hash; one of them stays.
+    copies = Window.partitionBy("_row").orderBy("_row")
+    kept = marked.join(first, "_row").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    return kept.select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from palimpsest.llm import chunk_dedup, contamination, simhash
 
 RNG = random.Random(5)
@@ -126,3 +127,11 @@ def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
     assert len(cut) == 4 and cut.count(texts[2][1]) == 2 and cut.count(passage) == 1
     revised = spark.createDataFrame([(3, f"{passage} {prose(50)}"), (3, f"{prose(40)} {passage}")], "doc_id long, text string")
     assert sum(passage[60:-60] in r["text"] for r in chunk_dedup.cut_repeats(revised).collect()) == 1
+
+
+def test_one_row_of_each_group_stays(spark):
+    copied, unique, nameless = prose(400), prose(300), prose(350)
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, copied), (None, nameless), (None, nameless)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 3 and set(kept) == {(1, copied), (2, unique), (None, nameless)}

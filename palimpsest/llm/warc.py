@@ -1,7 +1,9 @@
 """Web archive files and a check that two replicas of an archive still agree.
 
-Every record of every file is hashed, and the hashes are combined into a tree
-over ranges of neighbouring records. Replicas whose roots agree are equal.
+Every record is compressed on its own, so damage to a stored file spoils only the
+records it touches. The stored bytes of each record are hashed, and the hashes
+are combined into a tree over groups of record ids, so that a lost record moves
+no other. Replicas whose roots agree are equal.
 Where roots differ only the differing branches are followed down, so finding a
 damaged record takes a few small joins whatever the size of the archive.
 """
@@ -10,12 +12,15 @@ from __future__ import annotations
 
 import gzip
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from palimpsest.session import work_dir
 
@@ -23,12 +28,27 @@ RECORD_END = "\r\n\r\n"
 #: Keeps a file small enough to be read by one task.
 RECORDS_PER_FILE = 2_000
 FAN_OUT = 16
+#: Compressed bytes read at once; what comes before a damaged stretch of this size can still be read.
+READ_BYTES = 64
+_MEMBER = re.compile(rb"\x1f\x8b\x08")
+_RECORD_ID = re.compile(rb"^warc-record-id:\s*([^\r\n]*)", re.I | re.M)
 _LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.I | re.M)
 _TARGET = re.compile(rb"^warc-target-uri:\s*([^\r\n]*)", re.I | re.M)
 
 
+@F.arrow_udf(T.BinaryType())
+def _compressed(records: pa.Array) -> pa.Array:
+    """A gzip member for each record, without its last byte.
+
+    That byte is zero for records under 16 MB, and the writer puts it between
+    rows. Longer records are followed by an empty member, which ends in zero.
+    """
+    members = (gzip.compress(record.as_py().encode(), 6, mtime=0) for record in records)
+    return pa.array([(m if m[-1] == 0 else m + gzip.compress(b"", mtime=0))[:-1] for m in members], pa.binary())
+
+
 def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``page_id, url, html`` as resource records into gzipped WARC files under ``path``.
+    """Write ``page_id, url, html`` as resource records into WARC files under ``path``, each a gzip member.
 
     Null pages are written as empty ones.
     """
@@ -45,15 +65,21 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
         F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.octet_length(html)),
     )
-    records = pages.select(F.concat(header, F.lit(RECORD_END), html))
-    writer = records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.option("compression", "gzip").text(path)
+    records = pages.select(_compressed(F.concat(header, F.lit(RECORD_END), html, F.lit(RECORD_END))).cast("string"))
+    records.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    jvm, hadoop = pages.sparkSession._jvm, pages.sparkSession._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(hadoop)
+    for file in files.listStatus(folder):
+        name = file.getPath().getName()
+        if name.endswith(".txt"):
+            files.rename(file.getPath(), jvm.org.apache.hadoop.fs.Path(folder, name.removesuffix("txt") + "warc.gz"))
 
 
 def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
     """``begin, end, uri`` of each record in an uncompressed archive file.
 
-    When a header can't be read, all that follows counts as one record.
+    When a header can't be read, all up to the next one counts as one record.
     """
     begin = 0
     while begin < len(data):
@@ -61,83 +87,127 @@ def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
         header = data[begin:body]
         length = _LENGTH.search(header)
         if body < 4 or not length:
-            yield begin, len(data), None
-            return
+            following = data.find(b"\r\n\r\nWARC/", begin)
+            end = following + 4 if following >= 0 else len(data)
+            yield begin, end, None
+            begin = end
+            continue
         end = min(len(data), body + int(length[1]) + 4)
         target = _TARGET.search(header)
         yield begin, end, target[1].decode(errors="replace") if target else None
         begin = end
 
 
+def inflate(data: bytes, begin: int, most: int | None = None) -> tuple[bytes, int | None]:
+    """What can be read of the gzip member at ``begin``, and where it ends; None if it is damaged or cut off."""
+    member, content, at = zlib.decompressobj(31), [], begin
+    last = len(data) if most is None else min(len(data), begin + most)
+    try:
+        while at < last and not member.eof:
+            content.append(member.decompress(data[at : at + READ_BYTES]))
+            at += READ_BYTES
+    except zlib.error:
+        return b"".join(content), None
+    return b"".join(content), min(at, len(data)) - len(member.unused_data) if member.eof else None
+
+
+def stored_records(data: bytes) -> Iterator[tuple[int, int, bytes, bytes, bool]]:
+    """``begin, end, header, hashed bytes, readable`` of each record in a stored file, compressed or not.
+
+    Reading goes on at the next record after a damaged one. Records that share
+    a gzip member have its place, and their content is hashed.
+    """
+    if data[:5] == b"WARC/":
+        for begin, end, _ in split_records(data):
+            yield begin, end, data[begin:end].partition(b"\r\n\r\n")[0], data[begin:end], True
+        return
+    begin = 0
+    while begin < len(data):
+        content, end = inflate(data, begin)
+        readable = end is not None
+        if not readable:
+            starts = (m.start() for m in _MEMBER.finditer(data, begin + 1))
+            end = next((at for at in starts if inflate(data, at, 4 * READ_BYTES)[0][:5] == b"WARC/"), len(data))
+        records = [content[a:b] for a, b, _ in split_records(content)] or [b""] * (not readable)
+        for number, record in enumerate(records, 1):
+            hashed = data[begin:end] if len(records) == 1 else record
+            yield begin, end, record.partition(b"\r\n\r\n")[0], hashed, readable or number < len(records)
+        begin = end
+
+
 def archive_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file, place, begin, end, uri, digest`` of every record of the archive files under ``path``.
+    """``file, place, begin, end, record, uri, digest, readable`` of every record of the archive files under ``path``.
 
-    The id of the job that wrote a file is left out of its name, so that
-    replicas written by different jobs can be compared.
+    ``record`` is the record's id and how many with that id came before it in
+    the file. The id of the job that wrote a file is left out of its name, so
+    that replicas written by different jobs can be compared.
     """
+    schema = "file string, place long, begin long, end long, record string, uri string, digest string, readable boolean"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "place", "begin", "end", "uri", "digest"]
+        kinds = [pa.string(), *[pa.int64()] * 3, *[pa.string()] * 3, pa.bool_()]
+        names = [column.split()[0] for column in schema.split(", ")]
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1)):
-                data = content.as_py()
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-                found = [
-                    (file.as_py(), place, begin, end, uri, sha256(data[begin:end]).hexdigest())
-                    for place, (begin, end, uri) in enumerate(split_records(data))
-                ]
-                kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+                found, seen = [], Counter()
+                for place, (begin, end, header, hashed, readable) in enumerate(stored_records(content.as_py())):
+                    name, target = _RECORD_ID.search(header), _TARGET.search(header)
+                    record = name[1].decode(errors="replace") if name else f"at {begin}"
+                    uri = target[1].decode(errors="replace") if target else None
+                    digest = sha256(hashed).hexdigest()
+                    found.append((file.as_py(), place, begin, end, f"{record} {seen[record]}", uri, digest, readable))
+                    seen[record] += 1
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(kinds)], names)
 
     files = spark.read.format("binaryFile").load(path)
     name = F.regexp_replace(F.regexp_extract("path", "([^/]*)$", 1), "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
-    return files.select(name.alias("file"), "content").mapInArrow(
-        parse, "file string, place long, begin long, end long, uri string, digest string"
-    )
+    return files.select(name.alias("file"), "content").mapInArrow(parse, schema)
 
 
-def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """Levels ``file, place, begin, end, digest`` from the records up to one root for each file."""
-    levels = [records]
-    last = records.agg(F.max("place")).first()[0] or 0
-    while last:
-        children = F.array_sort(F.collect_list(F.struct("place", "digest")))
-        levels.append(
-            levels[-1]
-            .groupBy("file", F.floor(F.col("place") / FAN_OUT).alias("place"))
-            .agg(
-                F.min("begin").alias("begin"),
-                F.max("end").alias("end"),
-                F.sha2(F.array_join(F.transform(children, lambda c: c["digest"]), "").cast("binary"), 256).alias("digest"),
-            )
+def hash_tree(records: DataFrame, height: int) -> list[DataFrame]:
+    """Levels ``file, bucket, digest`` from one root for each file down to ``FAN_OUT ** height`` groups of record ids."""
+    level = records.select("file", F.pmod(F.xxhash64("record"), F.lit(FAN_OUT**height)).alias("bucket"), "record", "digest")
+    levels = []
+    for depth in range(height, -1, -1):
+        children = F.array_sort(F.collect_list(F.struct("record", "digest")))
+        level = level.groupBy("file", (F.col("bucket") % FAN_OUT**depth).alias("bucket")).agg(
+            F.sha2(F.to_json(children).cast("binary"), 256).alias("digest")
         )
-        last //= FAN_OUT
-    return levels
+        levels.append(level)
+        level = level.withColumn("record", F.col("bucket").cast("string"))
+    return levels[::-1]
 
 
 def compare_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
     """Records that differ between two replicas: ``file, place, begin, end, uri, status``.
 
-    ``status`` is ``changed``, or ``missing`` or ``added`` in the second
-    replica. Offsets are those of the uncompressed file in the first replica,
-    or in the second for added records. Equal replicas give no rows.
+    ``status`` is ``damaged`` where either replica can't be read, else
+    ``changed``, or ``missing`` or ``added`` in the second replica. A damaged
+    record whose id is lost too is also ``missing`` or ``added``. Offsets are
+    those of the stored file in the first replica, or in the second for records
+    that only it has. Equal replicas give no rows.
     """
     work_dir(spark)
-    trees = [hash_tree(archive_records(spark, path).checkpoint()) for path in (first, second)]
-    height = max(map(len, trees))
-    for tree in trees:  # the deeper tree's upper levels only repeat a lone root
-        tree += [tree[-1]] * (height - len(tree))
+    replicas = [archive_records(spark, path).checkpoint() for path in (first, second)]
+    last, height = max(records.agg(F.max("place")).first()[0] or 0 for records in replicas), 0
+    while last >= FAN_OUT ** (height + 1):
+        height += 1
     suspects = None
-    for a, b in zip(*(reversed(tree) for tree in trees)):
+    for depth, (a, b) in enumerate(zip(*(hash_tree(records, height) for records in replicas))):
         if suspects is not None:
-            parent = suspects.select("file", F.col("place").alias("parent"))
+            parent = suspects.withColumnRenamed("bucket", "parent")
             a, b = (
-                level.withColumn("parent", F.floor(F.col("place") / FAN_OUT)).join(parent, ["file", "parent"], "left_semi")
+                level.withColumn("parent", F.col("bucket") % FAN_OUT ** (depth - 1)).join(parent, ["file", "parent"], "left_semi")
                 for level in (a, b)
             )
         a, b = a.alias("a"), b.alias("b")
-        joined = a.join(b, ["file", "place"], "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
-        suspects = joined
-    status = F.when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added").otherwise("changed")
-    either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in ("begin", "end", "uri")]
-    return suspects.select("file", "place", *either, status.alias("status"))
+        suspects = a.join(b, ["file", "bucket"], "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest"))).select("file", "bucket")
+    bucket = F.pmod(F.xxhash64("record"), F.lit(FAN_OUT**height))
+    a, b = (r.withColumn("bucket", bucket).join(suspects, ["file", "bucket"], "left_semi").alias(n) for r, n in zip(replicas, "ab"))
+    found = a.join(b, ["file", "record"], "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+    status = (
+        F.when(~F.col("a.readable") | ~F.col("b.readable"), "damaged")
+        .when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added").otherwise("changed")
+    )
+    either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in ("place", "begin", "end", "uri")]
+    return found.select("file", *either, status.alias("status"))

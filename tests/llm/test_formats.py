@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import random
 
 from palimpsest.llm import preferences, warc
 
@@ -22,6 +23,30 @@ def test_only_damaged_records_are_found(spark, tmp_path):
     assert b"".join(records) == data and all(r.startswith(b"WARC/1.0\r\n") and r.endswith(b"\r\n\r\n") for r in records)
 
 
+def test_damage_to_stored_files_is_located(spark, tmp_path):
+    rng = random.Random(3)
+    pages = [(i, f"http://host/{i}", "".join(rng.choices("abcdefgh ", k=3000))) for i in range(300)]
+    first = str(tmp_path / "first")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), first)
+    name = next(n for n in os.listdir(first) if n.endswith(".gz"))
+    data = (tmp_path / "first" / name).read_bytes()
+    places = [(begin, end) for begin, end, *_ in warc.stored_records(data)]
+    assert len(places) == 300 and all(gzip.decompress(data[a:b]).startswith(b"WARC/1.0") for a, b in places)
+
+    def differences(stored: bytes) -> set:
+        folder = tmp_path / f"copy-{rng.random()}"
+        folder.mkdir()
+        (folder / name).write_bytes(stored)
+        return {(r["place"], r["status"]) for r in warc.compare_replicas(spark, first, str(folder)).collect()}
+
+    # The damage is made up for the test: a flipped byte, a lost record and a file that was cut off.
+    flipped = bytearray(data)
+    flipped[places[120][1] - 500] ^= 255
+    assert differences(bytes(flipped)) == {(120, "damaged")}
+    assert differences(data[: places[50][0]] + data[places[50][1] :]) == {(50, "missing")}
+    assert differences(data[: places[297][1] - 100]) == {(297, "damaged"), (298, "missing"), (299, "missing")}
+
+
 def test_unreadable_header_is_one_record():
     assert list(warc.split_records(b"no header at all")) == [(0, 16, None)]
     assert list(warc.split_records(b"")) == []

@@ -37,6 +37,7 @@ GROUP_ROWS = 5_000
 #: A worker forgets its cache when it would hold more words than this.
 CACHE_ENTRIES = 1_000_000
 WORD = re.compile(f"[^{SPACE}]+")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Letters and marks that every version of Unicode classes alike.
 LATIN = re.compile("[!-\u024f]+")
 _loaded: dict[bytes, "WordIds"] = {}
@@ -57,23 +58,26 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_buffer(definition)
         split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]
         self.part = regex.compile(split["pattern"]["Regex"])
+        self.model = self.tokenizer.model
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self.parts: dict[str, bytes] = {}
+        # These letters are normalised alike wherever they stand.
+        self.normal = {c: self.tokenizer.normalizer.normalize_str(chr(c)) for c in range(ord("!"), 0x250)}
 
     def part_ids(self, part: str) -> bytes:
         """Ids of one match of the tokenizer's split pattern."""
         if part not in self.parts:
             plain = part.isascii() and part.isprintable()
             mapped = part if plain else self.byte_level.pre_tokenize_str(part)[0][0]
-            self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], "<u4").tobytes()
+            self.parts[part] = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(mapped))
         return self.parts[part]
 
     def learn(self, words: list[str]) -> None:
         latin = [word for word in words if LATIN.fullmatch(word) and not self.specials.search(word)]
         if latin:
-            normal = self.tokenizer.normalizer.normalize_str(" ".join(latin)).split(" ")
+            normal = " ".join(latin).translate(self.normal).split(" ")
             for word, parts in zip(latin, map(self.part.findall, normal)):
                 self[word] = b"".join(map(self.part_ids, parts))
         others = [word for word in words if word not in self]
@@ -84,17 +88,17 @@ class WordIds(dict):
         """Ids of a whole text; words it has not met yet are learned together."""
         ids = []
         for piece in safe_pieces(text):
-            words = WORD.findall(piece)
-            found = list(map(self.get, words))
-            if None in found:
-                missing = {word for word, known in zip(words, found) if known is None}
+            # Only these four characters count as white space for str.split, but not for tokenizers.
+            words = WORD.findall(piece) if SEPARATORS.search(piece) else piece.split()
+            missing = [word for word in set(words) if word not in self]
+            if missing:
                 if len(self) + len(missing) > CACHE_ENTRIES:
                     self.clear()
+                    missing = list(set(words))
+                if len(self.parts) > CACHE_ENTRIES:
                     self.parts.clear()
-                    missing = set(words)
-                self.learn(list(missing))
-                found = map(self.__getitem__, words)
-            ids += found
+                self.learn(missing)
+            ids += map(self.__getitem__, words)
         return b"".join(ids)
 
 

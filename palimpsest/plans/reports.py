@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from palimpsest.operators import reports
 from palimpsest.plans import sqlparts as sp
-from palimpsest.session import new_output_path
 from palimpsest.sources import files as fl
 from palimpsest.sources import sinks
 from palimpsest.sources.tables import read_table
+from palimpsest.sources.versions import replace_output
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def write_page_report(pages: DataFrame, path: str) -> PageReport:
 
 def page_report(spark: SparkSession, tables: str) -> DataFrame:
     """Theses by year and degree kind from the page table's first pages, as a sorted CSV report."""
-    result = write_page_report(read_table(spark, tables, "thesis_pages"), new_output_path(spark, "page-report"))
+    pages = read_table(spark, tables, "thesis_pages")
+    result = replace_output(spark, "page-report", lambda path: write_page_report(pages, path))
     log.info("%d first pages reported", result.first_pages)
     return result.report
 
@@ -76,7 +77,7 @@ def write_cover_report(files: DataFrame, out_dir: str) -> CoverReport:
 def cover_report(spark: SparkSession, tables: str) -> DataFrame:
     """Uploaded theses per cover year and per degree kind."""
     files = read_table(spark, tables, "thesis_files")
-    return write_cover_report(files, new_output_path(spark, "cover-report")).counts
+    return replace_output(spark, "cover-report", lambda path: write_cover_report(files, path)).counts
 
 
 def cover_report_by_faculty(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Every record is compressed on its own, so damage to a stored file spoils only the
 records it touches. The stored bytes of each record are hashed, and the hashes
-are combined into a tree over groups of record ids, so that a lost record moves
-no other. Replicas whose roots agree are equal.
-Where roots differ only the differing branches are followed down, so finding a
-damaged record takes a few small joins whatever the size of the archive.
+are combined into a tree over ordered ranges of each file. Replicas whose roots
+agree are equal, their order included. Where roots differ only the differing
+branches are followed down, so finding a damaged record takes a few small joins
+whatever the size of the archive. Inside ranges that differ, records are matched
+by their ids, so that a lost record does not make the ones after it look changed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,16 +166,17 @@ def archive_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hash_tree(records: DataFrame, height: int) -> list[DataFrame]:
-    """Levels ``file, bucket, digest`` from one root for each file down to ``FAN_OUT ** height`` groups of record ids."""
-    level = records.select("file", F.pmod(F.xxhash64("record"), F.lit(FAN_OUT**height)).alias("bucket"), "record", "digest")
-    levels = []
-    for depth in range(height, -1, -1):
-        children = F.array_sort(F.collect_list(F.struct("record", "digest")))
-        level = level.groupBy("file", (F.col("bucket") % FAN_OUT**depth).alias("bucket")).agg(
+    """Levels ``file, range, digest`` from one root for each file down to ranges of ``FAN_OUT`` records.
+
+    Every level is stored, so that none is computed again for the one above it.
+    """
+    level, levels = records.select("file", F.col("place").alias("range"), "digest"), []
+    for _ in range(height + 1):
+        children = F.array_sort(F.collect_list(F.struct("range", "digest")))
+        level = level.groupBy("file", F.floor(F.col("range") / FAN_OUT).alias("above")).agg(
             F.sha2(F.to_json(children).cast("binary"), 256).alias("digest")
-        )
+        ).withColumnRenamed("above", "range").checkpoint()
         levels.append(level)
-        level = level.withColumn("record", F.col("bucket").cast("string"))
     return levels[::-1]
 
 
@@ -182,10 +184,11 @@ def compare_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
     """Records that differ between two replicas: ``file, place, begin, end, uri, status``.
 
     ``status`` is ``damaged`` where either replica can't be read, else
-    ``changed``, or ``missing`` or ``added`` in the second replica. A damaged
-    record whose id is lost too is also ``missing`` or ``added``. Offsets are
-    those of the stored file in the first replica, or in the second for records
-    that only it has. Equal replicas give no rows.
+    ``changed``, or ``missing`` or ``added`` in the second replica. Records that
+    agree but stand in another order among those that both replicas hold are
+    ``moved``. A damaged record whose id is lost too is also ``missing`` or
+    ``added``. Offsets are those of the stored file in the first replica, or in
+    the second for records that only it has. Equal replicas give no rows.
     """
     work_dir(spark)
     replicas = [archive_records(spark, path).checkpoint() for path in (first, second)]
@@ -193,21 +196,28 @@ def compare_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
     while last >= FAN_OUT ** (height + 1):
         height += 1
     suspects = None
-    for depth, (a, b) in enumerate(zip(*(hash_tree(records, height) for records in replicas))):
+    for levels in zip(*(hash_tree(records, height) for records in replicas)):
         if suspects is not None:
-            parent = suspects.withColumnRenamed("bucket", "parent")
-            a, b = (
-                level.withColumn("parent", F.col("bucket") % FAN_OUT ** (depth - 1)).join(parent, ["file", "parent"], "left_semi")
-                for level in (a, b)
-            )
-        a, b = a.alias("a"), b.alias("b")
-        suspects = a.join(b, ["file", "bucket"], "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest"))).select("file", "bucket")
-    bucket = F.pmod(F.xxhash64("record"), F.lit(FAN_OUT**height))
-    a, b = (r.withColumn("bucket", bucket).join(suspects, ["file", "bucket"], "left_semi").alias(n) for r, n in zip(replicas, "ab"))
-    found = a.join(b, ["file", "record"], "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+            parents = suspects.withColumnRenamed("range", "parent")
+            levels = [
+                level.withColumn("parent", F.floor(F.col("range") / FAN_OUT)).join(parents, ["file", "parent"], "left_semi") for level in levels
+            ]
+        a, b = levels[0].alias("a"), levels[1].alias("b")
+        differ = ~F.col("a.digest").eqNullSafe(F.col("b.digest"))
+        suspects = a.join(b, ["file", "range"], "full").where(differ).select("file", "range").checkpoint()
+    a, b = (
+        r.withColumn("range", F.floor(F.col("place") / FAN_OUT)).join(suspects, ["file", "range"], "left_semi").alias(name)
+        for r, name in zip(replicas, "ab")
+    )
+    both = F.col("a.digest").isNotNull() & F.col("b.digest").isNotNull()
+    # How many of the records that both hold come before, in each replica.
+    order = [F.row_number().over(Window.partitionBy("file", both).orderBy(f"{name}.place")) for name in "ab"]
     status = (
         F.when(~F.col("a.readable") | ~F.col("b.readable"), "damaged")
-        .when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added").otherwise("changed")
+        .when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added")
+        .when(F.col("a.digest") != F.col("b.digest"), "changed").when(order[0] != order[1], "moved")
     )
     either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in ("place", "begin", "end", "uri")]
-    return found.select("file", *either, status.alias("status"))
+    same_damage = both & (F.col("a.digest") == F.col("b.digest")) & (order[0] == order[1])
+    found = a.join(b, ["file", "record"], "full").select("file", *either, status.alias("status"), same_damage.alias("_same"))
+    return found.where(~F.coalesce("_same", F.lit(False))).drop("_same")

@@ -47,6 +47,19 @@ def test_damage_to_stored_files_is_located(spark, tmp_path):
     assert differences(data[: places[297][1] - 100]) == {(297, "damaged"), (298, "missing"), (299, "missing")}
 
 
+def test_order_and_empty_archives(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    pages = [(i, f"http://host/{i}", f"<p>{i}</p>") for i in range(40)]
+    folders = {}
+    for name, rows in (("first", pages), ("reversed", pages[::-1]), ("empty", [])):
+        folders[name] = str(tmp_path / name)
+        warc.write_archive(spark.createDataFrame(rows, schema).coalesce(1), folders[name])
+    moved = warc.compare_replicas(spark, folders["first"], folders["reversed"]).collect()
+    assert {(r["uri"], r["status"]) for r in moved} == {(uri, "moved") for _, uri, _ in pages} and len(moved) == 40
+    assert {r["status"] for r in warc.compare_replicas(spark, folders["first"], folders["empty"]).collect()} == {"missing"}
+    assert warc.compare_replicas(spark, folders["empty"], folders["empty"]).count() == 0
+
+
 def test_unreadable_header_is_one_record():
     assert list(warc.split_records(b"no header at all")) == [(0, 16, None)]
     assert list(warc.split_records(b"")) == []

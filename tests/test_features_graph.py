@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from compare import duck, norm, spark_rows
 from locations import data_dir
@@ -187,3 +188,14 @@ def test_export_graph_keeps_every_point_with_unique_ids(spark, scale):
     got = Counter((r.source, r.target) for r in rows)
     want = Counter(duck(tables).execute("SELECT fileNameA, fileNameB FROM match_points").fetchall())
     assert got == want
+
+
+def test_kmeans_ends_on_very_large_weights(spark):
+    rng = np.random.default_rng(3)
+    points = rng.choice([1e12, 3e12, 7e12], (3000, 1)) * rng.uniform(0.7, 1.3, (3000, 8))
+    frame = spark.createDataFrame([(Vectors.dense(p),) for p in points], ["features"]).repartition(8)
+    centres = np.array(feat.fit_kmeans(frame, 6, 1).clusterCenters())
+    nearest = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+    means = np.array([points[nearest == i].mean(0) for i in range(len(centres))])
+    assert np.allclose(means, centres, rtol=1e-6)
+    assert feat.fit_kmeans(frame.limit(1), 3, 1).summary.trainingCost == 0

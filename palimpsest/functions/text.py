@@ -62,13 +62,19 @@ def clean_text(text: Column | str) -> Column:
     return F.regexp_replace(stripped, "[ \n]+", " ")
 
 
-def split_sentences(text: Column | str, abbreviations: tuple[str, ...] = ()) -> Column:
+def split_sentences(text: Column | str, abbreviations: tuple[str, ...] | Column = ()) -> Column:
     """Clean the text and split it at every space that directly follows ``.``, ``!`` or ``?``.
 
     A space after one of ``abbreviations`` (whole words, in any case) does not
-    split. Empty pieces are dropped; a NULL text gives NULL.
+    split. They can also be a column with an array for each row, which then holds
+    them as they are written there. Empty pieces are dropped; a NULL text gives NULL.
     """
     end = r"(?<=[.!?])"
+    if isinstance(abbreviations, Column):
+        names = F.array_join(F.transform(abbreviations, lambda a: F.concat(F.lit(r"\Q"), a, F.lit(r"\E"))), "|")
+        own = F.concat(F.lit(end + r"(?<!(?<![\p{L}\p{N}])(?:"), names, F.lit(")) "))
+        pieces = F.split(clean_text(text), F.when(F.size(abbreviations) > 0, own).otherwise(end + " "), -1)
+        return F.filter(pieces, lambda s: s != "")
     if abbreviations:
         names = "|".join(r"\Q" + a + r"\E" for a in abbreviations)
         end += r"(?<!(?<![\p{L}\p{N}])(?iu:" + names + "))"
@@ -86,7 +92,7 @@ def utf16_units(text: Column | str) -> Column:
     return F.regexp_extract_all(F.hex(F.encode(_col(text), "UTF-16BE")), F.lit("(.{4})"), 1)
 
 
-def page_sentences(page_number: Column | str, text: Column | str, abbreviations: tuple[str, ...] = ()) -> Column:
+def page_sentences(page_number: Column | str, text: Column | str, abbreviations: tuple[str, ...] | Column = ()) -> Column:
     """The sentence structs of one page: page number, index from 0, UTF-16 length, text."""
     return F.transform(
         split_sentences(text, abbreviations),

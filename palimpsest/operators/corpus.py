@@ -148,7 +148,7 @@ def split_page_sentences(pages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_documents(files: DataFrame, sep: str = "\n\n", abbreviations: tuple[str, ...] = ()) -> DataFrame:
+def ingest_documents(files: DataFrame, sep: str = "\n\n", abbreviations: tuple[str, ...] | Column = ()) -> DataFrame:
     """Turn a file listing into documents rows, one per path, without a shuffle.
 
     ``document`` is the pages joined by ``sep``, unaltered; ``sentences`` lists

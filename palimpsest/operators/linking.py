@@ -99,10 +99,8 @@ def _postings(target_texts: DataFrame) -> DataFrame:
     return target_texts.select("text_b", F.explode(grams).alias("gram"))
 
 
-def _anchors(probe_texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The rarest gram of every probe text; probes with a gram no target holds drop out."""
-    n = F.least(F.size("tokens_a"), F.lit(3))
-    probe_grams = probe_texts.select("text_a", F.explode(F.array_distinct(_grams(F.col("tokens_a"), n))).alias("gram"))
+def _rarest(probe_grams: DataFrame, postings: DataFrame) -> DataFrame:
+    """The rarest gram of every probe text; probes whose rarest gram no target holds drop out."""
     gram_df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     counted = probe_grams.join(gram_df, "gram", "left").select(
         "text_a", F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.col("gram")).alias("g")
@@ -111,6 +109,13 @@ def _anchors(probe_texts: DataFrame, postings: DataFrame) -> DataFrame:
     return rarest.where(F.col("g.df") > 0).select("text_a", F.col("g.gram").alias("gram"))
 
 
+def _anchors(probe_texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """The rarest trigram of every probe text, or the whole text of a shorter one."""
+    n = F.least(F.size("tokens_a"), F.lit(3))
+    grams = F.explode(F.array_distinct(_grams(F.col("tokens_a"), n))).alias("gram")
+    return _rarest(probe_texts.select("text_a", grams), postings)
+
+
 def contains_run(text_a: Column, text_b: Column) -> Column:
     """True when the token string ``text_a`` occurs in ``text_b`` on token boundaries."""
     return F.concat(F.lit(" "), text_b, F.lit(" ")).contains(F.concat(F.lit(" "), text_a, F.lit(" ")))
@@ -474,30 +479,39 @@ def _within_slop(tokens_a: Column, tokens_b: Column, slop: int) -> Column:
     )
 
 
+def _token_pairs(tokens: Column, gap: int) -> Column:
+    """Each token with the one ``gap`` places after it, or before it if ``gap`` is negative."""
+    count = F.greatest(F.size(tokens) - abs(gap), F.lit(0))
+    first, second = (F.slice(tokens, 1 + max(0, shift), count) for shift in (-gap, gap))
+    return F.zip_with(first, second, lambda x, y: F.concat_ws(" ", x, y))
+
+
+def near_candidates(probe_texts: DataFrame, target_texts: DataFrame, slop: int) -> DataFrame:
+    """Text pairs that share the probe's rarest pair of neighbouring tokens, at most ``slop`` places off.
+
+    Where a target holds the probe with slack, the distance of two neighbouring
+    probe tokens is 1 in the probe and ``1 - slop`` to ``1 + slop`` in the
+    target. Only probes of one token are looked up by a single token.
+    """
+    gaps = [gap for gap in range(1 - slop, 2 + slop) if gap != 0]
+    held = F.flatten(F.array("tokens_b", *(_token_pairs(F.col("tokens_b"), gap) for gap in gaps)))
+    postings = target_texts.select("text_b", F.explode(F.array_distinct(held)).alias("gram"))
+    sought = F.when(F.size("tokens_a") == 1, F.col("tokens_a")).otherwise(_token_pairs(F.col("tokens_a"), 1))
+    anchors = _rarest(probe_texts.select("text_a", F.explode(F.array_distinct(sought)).alias("gram")), postings)
+    return anchors.join(postings, "gram").select("text_a", "text_b")
+
+
 def text_links_near(probes: DataFrame, targets: DataFrame, slop: int = 1) -> DataFrame:
     """Text pairs where the probe's tokens occur in the target in order with slack ``slop``.
 
-    Candidates come from the probe's rarest single token (a matching target
-    holds every probe token), then the positional test decides. At slop 0
-    the test is exactly the contiguous-run test.
+    The positional test decides on the candidates. At slop 0 it is exactly the
+    contiguous-run test.
     """
-    probe_texts = _texts(probes, "a")
-    target_texts = _texts(targets, "b")
-    postings = target_texts.select("text_b", F.explode(F.array_distinct("tokens_b")).alias("gram"))
-    gram_df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    probe_grams = probe_texts.select("text_a", F.explode(F.array_distinct("tokens_a")).alias("gram"))
-    counted = probe_grams.join(gram_df, "gram", "left").select(
-        "text_a", F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.col("gram")).alias("g")
-    )
-    anchors = (
-        counted.groupBy("text_a")
-        .agg(F.min("g").alias("g"))
-        .where(F.col("g.df") > 0)
-        .select("text_a", F.col("g.gram").alias("gram"))
-    )
-    candidates = anchors.join(postings, "gram").select("text_a", "text_b")
+    slop = max(slop, 0)
+    probe_texts, target_texts = _texts(probes, "a"), _texts(targets, "b")
+    candidates = near_candidates(probe_texts, target_texts, slop)
     pairs = candidates.join(probe_texts, "text_a").join(target_texts, "text_b")
-    if slop <= 0:
+    if slop == 0:
         return pairs.where(contains_run(F.col("text_a"), F.col("text_b")))
     return pairs.where(_within_slop(F.col("tokens_a"), F.col("tokens_b"), slop))
 

@@ -126,6 +126,19 @@ def test_slop_check_equals_brute_force(spark):
             assert r.ok == near_by_matching(r.a, r.b, slop), (r.a, r.b, slop)
 
 
+def test_search_with_slack_equals_brute_force(spark):
+    rng = random.Random(11)
+    texts = [tuple(rng.choices("abcdef", k=rng.randint(1, 7))) for _ in range(150)]
+    rows = [(f"{i}.pdf", 1, i, " ".join(t), list(t)) for i, t in enumerate(texts)]
+    sentences = spark.createDataFrame(
+        rows, "fileName string, pageNumber int, sentenceIndex int, sentence string, tokens array<string>"
+    )
+    for slop in range(4):
+        found = {(r.text_a, r.text_b) for r in linking.text_links_near(sentences, sentences, slop).collect()}
+        expected = {(a, b) for a in texts for b in texts if near_by_matching(a, b, slop)}
+        assert found == {(" ".join(a), " ".join(b)) for a, b in expected}, slop
+
+
 def made_up_documents(spark, sentence_a: str, sentence_b: str):
     # Made-up sentences, padded past the phrase matcher's lower length limit.
     filler = " " + " ".join(f"beseda{i}" for i in range(20))

@@ -409,19 +409,21 @@ def likely_sources(probes: DataFrame, targets: DataFrame, years: DataFrame) -> D
     return older.groupBy("fileName", "source", "year", "source_year").agg(F.count(F.lit(1)).alias("sentences"))
 
 
+def document_sizes() -> list[Column]:
+    """Aggregates over a documents table: its rows and their sentences."""
+    held = F.size(F.filter(F.coalesce("sentences", F.array()), lambda s: s.isNotNull()))
+    return [F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum(held), F.lit(0)).cast("long").alias("sentences")]
+
+
+def search_sizes() -> list[Column]:
+    """Aggregates over searchable sentences: eligible probes and targets."""
+    return [F.count(F.lit(1)).alias("eligible"), F.count(F.when(F.col("is_target"), 1)).alias("targets")]
+
+
 def corpus_counts(documents: DataFrame, searchable: DataFrame) -> DataFrame:
     """Documents, sentences, eligible probes and searchable targets, as one row."""
-    doc_counts = documents.agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.coalesce(
-            F.sum(F.size(F.filter(F.coalesce("sentences", F.array()), lambda s: s.isNotNull()))), F.lit(0)
-        ).cast("long").alias("sentences"),
-    )
-    sentence_counts = searchable.agg(
-        F.count(F.lit(1)).alias("eligible"),
-        F.count(F.when(F.col("is_target"), 1)).alias("targets"),
-    )
-    return doc_counts.select(
+    sentence_counts = searchable.agg(*search_sizes())
+    return documents.agg(*document_sizes()).select(
         "documents",
         "sentences",
         sentence_counts.select("eligible").scalar().alias("eligible"),

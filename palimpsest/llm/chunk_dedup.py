@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palimpsest.llm.word_hashes import row_slices, text_bytes
+from palimpsest.session import new_output_path
 
 #: A chunk ends where the rolling hash is smaller than at so many word ends on either side.
 WORDS_AROUND = 4
@@ -25,6 +26,8 @@ WORDS_AROUND = 4
 MAX_CHUNK_BYTES = 4096
 #: Repeated runs shorter than this stay, as common phrases and single stock lines are no copied passages.
 MIN_REPEAT_BYTES = 120
+#: Fewer than so many digests are common, whatever the table's size: those that hold more than this part of all chunks.
+COMMON_DIGESTS = 4096
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -76,15 +79,15 @@ def split_long(begin: int, ends: list[int], data: np.ndarray) -> list[int]:
 def chunks(text: Column | str) -> Column:
     """Each text's chunks as an array of ``digest, begin, end`` in bytes; none for null and empty texts.
 
-    Digests are 64 bits of XXH3.
+    Digests are the 16 bytes of the 128-bit XXH3.
     """
     chunk = T.StructType(
-        [T.StructField("digest", T.LongType()), T.StructField("begin", T.IntegerType()), T.StructField("end", T.IntegerType())]
+        [T.StructField("digest", T.BinaryType()), T.StructField("begin", T.IntegerType()), T.StructField("end", T.IntegerType())]
     )
 
     @F.arrow_udf(T.ArrayType(chunk))
     def cut(texts: pa.Array) -> pa.Array:
-        from xxhash import xxh3_64_intdigest
+        from xxhash import xxh3_128_digest
 
         data, offsets = text_bytes(texts)
         digests, begins, lasts, counts = [], [], [], [0]
@@ -100,17 +103,31 @@ def chunks(text: Column | str) -> Column:
                 if end > begin:
                     ends = split_long(begin, ends if ends and ends[-1] == end else [*ends, end], piece)
                 starts = [begin, *ends[:-1]] if ends else []
-                digests += [xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts, ends)]
+                digests += [xxh3_128_digest(raw[a:b]) for a, b in zip(starts, ends)]
                 begins += [a - begin for a in starts]
                 lasts += [b - begin for b in ends]
                 counts.append(len(digests))
-        columns = [np.array(digests, np.uint64).view(np.int64), np.array(begins, np.int32), np.array(lasts, np.int32)]
-        values = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["digest", "begin", "end"])
+        columns = [pa.array(digests, pa.binary()), pa.array(begins, pa.int32()), pa.array(lasts, pa.int32())]
+        values = pa.StructArray.from_arrays(columns, ["digest", "begin", "end"])
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), values)
 
     return cut(text)
 
 
+def shared_chunks(found: DataFrame) -> DataFrame:
+    """The chunks whose digest occurs more than once, with the smallest ``first_doc_id`` that holds it.
+
+    A stock line may stand in every document. The few common digests are
+    therefore broadcast, and only the others meet their chunks in a shuffle,
+    where none of them fills a task.
+    """
+    first = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies"))
+    repeated, limit = first.where("copies > 1"), found.count() / COMMON_DIGESTS
+    common = F.broadcast(repeated.where(F.col("copies") > limit).drop("copies"))
+    others = repeated.where(F.col("copies") <= limit).drop("copies")
+    return found.join(common, "digest").unionByName(found.join(common, "digest", "left_anti").join(others, "digest"))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, begin, end, first_doc_id, text_hash``: the passages to cut, in bytes of the text with that ``xxhash64``.
 
@@ -124,10 +141,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.inline(chunks(text))
     )
-    first = found.groupBy("digest").agg(
-        F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies")
-    )
-    shared = found.join(first.where("copies > 1").drop("copies"), "digest")
+    # Written once, as the chunks are read several times.
+    path = new_output_path(docs.sparkSession, "chunks")
+    found.write.parquet(path)
+    shared = shared_chunks(docs.sparkSession.read.schema(found.schema).parquet(path))
     in_document = Window.partitionBy("doc_id", "text_hash").orderBy("begin", "end")
     same_chunk = Window.partitionBy("doc_id", "digest").orderBy("text_hash", "begin", "end")
     place = F.struct("text_hash", "begin")

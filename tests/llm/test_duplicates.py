@@ -72,6 +72,43 @@ def test_repeated_passages_go_and_all_else_stays(spark):
     assert chunk_dedup.cut_repeats(docs.limit(0)).count() == 0
 
 
+def _passages(chunks):
+    """Brute force: runs of chunks that a smaller id, or an earlier place of the same text, holds."""
+    holders = {}
+    for i in sorted(chunks):
+        for digest, begin, _ in chunks[i]:
+            holders.setdefault(digest, (i, begin))
+    found = set()
+    for i, parts in chunks.items():
+        run = None
+        for digest, begin, end in [*parts, (None, None, None)]:
+            if digest is not None and holders[digest] != (i, begin):
+                run = (run[0], end, min(run[2], holders[digest][0])) if run else (begin, end, holders[digest][0])
+            elif run:
+                if run[1] - run[0] >= chunk_dedup.MIN_REPEAT_BYTES:
+                    found.add((i, *run))
+                run = None
+    return found
+
+
+@pytest.mark.parametrize("common", [1, 40, 4096])
+def test_passages_equal_brute_force_with_a_line_in_every_document(spark, monkeypatch, common):
+    """``common`` decides whether no, some or all repeated digests are broadcast; the passages are the same."""
+    monkeypatch.setattr(chunk_dedup, "COMMON_DIGESTS", common)
+    rng = random.Random(12)
+    line, passages = prose(40), [prose(rng.randint(20, 90)) for _ in range(12)]
+    texts = {}
+    for i in range(120):
+        parts = [prose(rng.randint(0, 60)), line, *rng.choices(passages, k=rng.randint(0, 3)), prose(rng.randint(0, 60))]
+        rng.shuffle(parts)
+        texts[i] = " ".join(parts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = docs.select("doc_id", chunk_dedup.chunks("text").alias("chunks")).collect()
+    chunks = {r["doc_id"]: [(bytes(c["digest"]), c["begin"], c["end"]) for c in r["chunks"]] for r in rows}
+    found = chunk_dedup.repeated_passages(docs).select("doc_id", "begin", "end", "first_doc_id").collect()
+    assert len(found) == len(set(found)) > 119 and {tuple(r) for r in found} == _passages(chunks)
+
+
 @pytest.mark.parametrize("rate, recall", [(0.0, 1.0), (0.1, 0.98), (0.18, 0.95)])
 def test_edited_benchmark_items_are_found(spark, rate, recall):
     items = [(i, prose(RNG.randint(6 if i % 9 == 0 and rate == 0 else 14, 50))) for i in range(80)]

@@ -114,18 +114,28 @@ def chunks(text: Column | str) -> Column:
     return cut(text)
 
 
-def shared_chunks(found: DataFrame) -> DataFrame:
-    """The chunks whose digest occurs more than once, with the smallest ``first_doc_id`` that holds it.
+def _later_copies(shared: DataFrame) -> DataFrame:
+    """The chunks that a smaller id, or an earlier place under the same id, holds too."""
+    same_chunk = Window.partitionBy("doc_id", "digest").orderBy("text_hash", "begin", "end")
+    place = F.struct("text_hash", "begin")
+    later = (F.col("doc_id") > F.col("first_doc_id")) | (F.col("earliest") < place)
+    return shared.withColumn("earliest", F.first(place).over(same_chunk)).where(later).drop("digest", "earliest")
+
+
+def repeated_chunks(found: DataFrame) -> DataFrame:
+    """All chunks but the first with their digest, and the smallest ``first_doc_id`` that holds it.
 
     A stock line may stand in every document. The few common digests are
     therefore broadcast, and only the others meet their chunks in a shuffle,
-    where none of them fills a task.
+    where none of them fills a task. That shuffle also serves the comparison
+    within documents.
     """
     first = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies"))
     repeated, limit = first.where("copies > 1"), found.count() / COMMON_DIGESTS
     common = F.broadcast(repeated.where(F.col("copies") > limit).drop("copies"))
     others = repeated.where(F.col("copies") <= limit).drop("copies")
-    return found.join(common, "digest").unionByName(found.join(common, "digest", "left_anti").join(others, "digest"))
+    rare = found.join(common, "digest", "left_anti").join(others, "digest")
+    return _later_copies(found.join(common, "digest")).unionByName(_later_copies(rare))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,13 +154,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Written once, as the chunks are read several times.
     path = new_output_path(docs.sparkSession, "chunks")
     found.write.parquet(path)
-    shared = shared_chunks(docs.sparkSession.read.schema(found.schema).parquet(path))
+    repeats = repeated_chunks(docs.sparkSession.read.schema(found.schema).parquet(path))
     in_document = Window.partitionBy("doc_id", "text_hash").orderBy("begin", "end")
-    same_chunk = Window.partitionBy("doc_id", "digest").orderBy("text_hash", "begin", "end")
-    place = F.struct("text_hash", "begin")
-    repeats = shared.withColumn("earliest", F.first(place).over(same_chunk)).where(
-        (F.col("doc_id") > F.col("first_doc_id")) | (F.col("earliest") < place)
-    )
     repeats = repeats.withColumn(
         "starts", F.coalesce(F.col("begin") > F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     )

@@ -134,7 +134,8 @@ def repeated_chunks(found: DataFrame) -> DataFrame:
     repeated, limit = first.where("copies > 1"), found.count() / COMMON_DIGESTS
     common = F.broadcast(repeated.where(F.col("copies") > limit).drop("copies"))
     others = repeated.where(F.col("copies") <= limit).drop("copies")
-    rare = found.join(common, "digest", "left_anti").join(others, "digest")
+    # Keeps the column that an anti-join would prune, so that both sides read one count of the digests.
+    rare = found.join(common, "digest", "left").where("first_doc_id IS NULL").drop("first_doc_id").join(others, "digest")
     return _later_copies(found.join(common, "digest")).unionByName(_later_copies(rare))
 
 

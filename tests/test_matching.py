@@ -1,5 +1,6 @@
 """Near-copy sentence pairs against a brute-force comparison of every equal-length pair."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -169,3 +170,20 @@ def test_cluster_pairs_are_exact_pairs_within_one_cluster(spark):
                         want[norm((fa, fb, a["sentence"], b["sentence"], a["pageNumber"], b["pageNumber"],
                                    a["sentenceIndex"], b["sentenceIndex"], score))] += 1
     assert clustered == want
+
+
+def test_sketches_rule_out_unlike_texts_and_lose_no_near_copy():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aeiou nrtlsvkdpmzbjg", k=100)) for _ in range(400)]
+    copies = ["".join(rng.sample(text[:-4] + "čšž!", 100)) for text in texts]
+    x, y = pairs.close_pairs(texts, copies, 0.95)
+    found = set(zip(x.tolist(), y.tolist()))
+    assert {(i, i) for i in range(400)} <= found
+    assert len(found) < 500, "of 160,000 pairs hardly any but the near copies are left to verify"
+
+
+@pytest.mark.parametrize("part", [1, 7])
+def test_texts_dealt_into_parts_all_meet(spark, monkeypatch, part):
+    monkeypatch.setattr(pairs, "PART_TEXTS", part)
+    tables = data_dir("sf0.001")
+    assert spark_rows(matching.near_copy_pairs(spark, tables, min_similarity=0.85)) == brute_force_pairs(tables, 0.85)

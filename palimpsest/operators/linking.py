@@ -6,7 +6,8 @@ Instead of an inverted-index engine the search is a chain of ordinary joins:
 
 1. Work on distinct token strings, not on sentence occurrences: a passage
    copied into a third of all documents is compared once, not once per copy.
-2. Every target text is posted under its token n-grams (n = 1, 2, 3).
+2. Every target text is posted under its token n-grams (n = 1, 2, 3). Postings
+   hold hashes, not texts: a text has dozens of them, and each would carry it whole.
 3. Every probe text picks its *rarest* n-gram (n = min(3, tokens)) by the
    number of target texts that hold it. A containing target holds every gram
    of the probe, so joining on that one gram loses nothing while keeping the
@@ -19,6 +20,8 @@ No Python runs in these plans; all of it is Spark SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -85,35 +88,68 @@ def token_grams(tokens: Column, n: int = 3) -> Column:
     return _grams(tokens, n)
 
 
+def _text_id(text: Column) -> Column:
+    """A 128-bit digest that stands for a text where rows need not carry it."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
 def _texts(sentences: DataFrame, suffix: str) -> DataFrame:
-    return sentences.select(
-        _token_string(F.col("tokens")).alias(f"text_{suffix}"), F.col("tokens").alias(f"tokens_{suffix}")
-    ).dropDuplicates([f"text_{suffix}"])
+    """The distinct token strings of the sentences with their ids."""
+    texts = sentences.select(_token_string(F.col("tokens")).alias(f"text_{suffix}")).distinct()
+    return texts.withColumn(f"id_{suffix}", _text_id(F.col(f"text_{suffix}")))
 
 
-def _postings(target_texts: DataFrame) -> DataFrame:
-    """Every target text under each of its distinct 1-, 2- and 3-grams."""
-    grams = F.array_distinct(
-        F.flatten(F.array(_grams(F.col("tokens_b"), 1), _grams(F.col("tokens_b"), 2), _grams(F.col("tokens_b"), 3)))
-    )
-    return target_texts.select("text_b", F.explode(grams).alias("gram"))
+def _split(text: Column) -> Column:
+    """The tokens that a text was joined from; they hold no spaces."""
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
+
+
+def _with_tokens(texts: DataFrame, suffix: str) -> DataFrame:
+    return texts.withColumn(f"tokens_{suffix}", _split(F.col(f"text_{suffix}")))
+
+
+def _of_tokens(test: Callable[[Column, Column], Column]) -> Column:
+    """``test`` of the tokens of ``text_a`` and ``text_b``, each text being split once and not for every step of the test."""
+    both = F.array(F.struct(_split(F.col("text_a")).alias("a"), _split(F.col("text_b")).alias("b")))
+    return F.transform(both, lambda tokens: test(tokens["a"], tokens["b"]))[0]
+
+
+def _paired(candidates: DataFrame, probe_texts: DataFrame, target_texts: DataFrame) -> DataFrame:
+    """Candidate pairs of ids with both texts."""
+    return candidates.join(probe_texts, "id_a").join(target_texts, "id_b")
+
+
+def _hashed_grams(tokens: Column, n: Column | int) -> Column:
+    """Hashes of the ``n``-grams of a token array. Grams that meet by chance only add candidates."""
+    n = F.lit(n) if isinstance(n, int) else n
+    count = F.size(tokens) - n + 1
+    hashes = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(tokens, i, n)))
+    return F.when(count > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+
+def _postings(target_texts: DataFrame, shortest: Column) -> DataFrame:
+    """Every target text under each of its distinct 3-grams, and under shorter ones if any probe has so few tokens."""
+    tokens, none = F.col("tokens_b"), F.array().cast("array<bigint>")
+    shorter = [F.when(shortest <= n, _hashed_grams(tokens, n)).otherwise(none) for n in (1, 2)]
+    grams = F.array_distinct(F.flatten(F.array(*shorter, _hashed_grams(tokens, 3))))
+    return target_texts.select("id_b", F.explode(grams).alias("gram"))
 
 
 def _rarest(probe_grams: DataFrame, postings: DataFrame) -> DataFrame:
     """The rarest gram of every probe text; probes whose rarest gram no target holds drop out."""
     gram_df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     counted = probe_grams.join(gram_df, "gram", "left").select(
-        "text_a", F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.col("gram")).alias("g")
+        "id_a", F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.col("gram")).alias("g")
     )
-    rarest = counted.groupBy("text_a").agg(F.min("g").alias("g"))
-    return rarest.where(F.col("g.df") > 0).select("text_a", F.col("g.gram").alias("gram"))
+    rarest = counted.groupBy("id_a").agg(F.min("g").alias("g"))
+    return rarest.where(F.col("g.df") > 0).select("id_a", F.col("g.gram").alias("gram"))
 
 
 def _anchors(probe_texts: DataFrame, postings: DataFrame) -> DataFrame:
     """The rarest trigram of every probe text, or the whole text of a shorter one."""
     n = F.least(F.size("tokens_a"), F.lit(3))
-    grams = F.explode(F.array_distinct(_grams(F.col("tokens_a"), n))).alias("gram")
-    return _rarest(probe_texts.select("text_a", grams), postings)
+    grams = F.explode(F.array_distinct(_hashed_grams(F.col("tokens_a"), n))).alias("gram")
+    return _rarest(probe_texts.select("id_a", grams), postings)
 
 
 def contains_run(text_a: Column, text_b: Column) -> Column:
@@ -125,11 +161,12 @@ def text_links(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Pairs of distinct probe and target token strings where the probe runs inside the target."""
     probe_texts = _texts(probes, "a")
     target_texts = _texts(targets, "b")
-    postings = _postings(target_texts)
-    anchors = _anchors(probe_texts, postings)
-    candidates = anchors.join(postings, "gram").select("text_a", "text_b")
-    verified = candidates.where(contains_run(F.col("text_a"), F.col("text_b")))
-    return verified.join(probe_texts, "text_a").join(target_texts, "text_b")
+    searching = _with_tokens(probe_texts, "a")
+    shortest = searching.agg(F.min(F.size("tokens_a")).alias("tokens")).scalar()
+    postings = _postings(_with_tokens(target_texts, "b"), shortest)
+    candidates = _anchors(searching, postings).join(postings, "gram").select("id_a", "id_b")
+    pairs = _paired(candidates, probe_texts, target_texts)
+    return pairs.where(contains_run(F.col("text_a"), F.col("text_b")))
 
 
 def _expand(pairs: DataFrame, probes: DataFrame, targets: DataFrame, extra: list[str]) -> DataFrame:
@@ -199,17 +236,17 @@ def score_texts(pairs: DataFrame, probes: DataFrame, targets: DataFrame, k1: flo
     n_targets = stats.select("n_targets").scalar()
     avg_len = stats.select("avg_len").scalar()
     idf_sum = (
-        _texts(probes, "a")
-        .select("text_a", F.explode("tokens_a").alias("token"))
+        _with_tokens(_texts(probes, "a"), "a")
+        .select("id_a", F.explode("tokens_a").alias("token"))
         .join(token_df, "token", "left")
-        .groupBy("text_a")
+        .groupBy("id_a")
         .agg(F.sum(_idf(F.coalesce("df", F.lit(0)), n_targets)).alias("idf_sum"))
     )
-    f = F.greatest(run_count(F.col("tokens_a"), F.col("tokens_b")), F.lit(1))
-    norm = F.lit(k1) * (1 - b + b * F.size("tokens_b") / avg_len)
+    f = F.greatest(_of_tokens(run_count), F.lit(1))
+    norm = F.lit(k1) * (1 - b + b * F.size(_split(F.col("text_b"))) / avg_len)
     return (
         pairs.withColumn("f", f)
-        .join(idf_sum, "text_a")
+        .join(idf_sum, "id_a")
         .withColumn("score", F.round(F.col("idf_sum") * F.col("f") * (k1 + 1) / (F.col("f") + norm), 6))
     )
 
@@ -488,8 +525,12 @@ def _token_pairs(tokens: Column, gap: int) -> Column:
     return F.zip_with(first, second, lambda x, y: F.concat_ws(" ", x, y))
 
 
+def _hashed(grams: Column) -> Column:
+    return F.transform(grams, lambda gram: F.xxhash64(gram))
+
+
 def near_candidates(probe_texts: DataFrame, target_texts: DataFrame, slop: int) -> DataFrame:
-    """Text pairs that share the probe's rarest pair of neighbouring tokens, at most ``slop`` places off.
+    """Ids of text pairs that share the probe's rarest pair of neighbouring tokens, at most ``slop`` places off.
 
     Where a target holds the probe with slack, the distance of two neighbouring
     probe tokens is 1 in the probe and ``1 - slop`` to ``1 + slop`` in the
@@ -497,10 +538,10 @@ def near_candidates(probe_texts: DataFrame, target_texts: DataFrame, slop: int)
     """
     gaps = [gap for gap in range(1 - slop, 2 + slop) if gap != 0]
     held = F.flatten(F.array("tokens_b", *(_token_pairs(F.col("tokens_b"), gap) for gap in gaps)))
-    postings = target_texts.select("text_b", F.explode(F.array_distinct(held)).alias("gram"))
+    postings = target_texts.select("id_b", F.explode(F.array_distinct(_hashed(held))).alias("gram"))
     sought = F.when(F.size("tokens_a") == 1, F.col("tokens_a")).otherwise(_token_pairs(F.col("tokens_a"), 1))
-    anchors = _rarest(probe_texts.select("text_a", F.explode(F.array_distinct(sought)).alias("gram")), postings)
-    return anchors.join(postings, "gram").select("text_a", "text_b")
+    anchors = _rarest(probe_texts.select("id_a", F.explode(F.array_distinct(_hashed(sought))).alias("gram")), postings)
+    return anchors.join(postings, "gram").select("id_a", "id_b")
 
 
 def text_links_near(probes: DataFrame, targets: DataFrame, slop: int = 1) -> DataFrame:
@@ -511,11 +552,11 @@ def text_links_near(probes: DataFrame, targets: DataFrame, slop: int = 1) -> Dat
     """
     slop = max(slop, 0)
     probe_texts, target_texts = _texts(probes, "a"), _texts(targets, "b")
-    candidates = near_candidates(probe_texts, target_texts, slop)
-    pairs = candidates.join(probe_texts, "text_a").join(target_texts, "text_b")
+    candidates = near_candidates(_with_tokens(probe_texts, "a"), _with_tokens(target_texts, "b"), slop)
+    pairs = _paired(candidates, probe_texts, target_texts)
     if slop == 0:
         return pairs.where(contains_run(F.col("text_a"), F.col("text_b")))
-    return pairs.where(_within_slop(F.col("tokens_a"), F.col("tokens_b"), slop))
+    return pairs.where(_of_tokens(lambda tokens_a, tokens_b: _within_slop(tokens_a, tokens_b, slop)))
 
 
 def link_phrases_near(probes: DataFrame, targets: DataFrame, slop: int = 1) -> DataFrame:

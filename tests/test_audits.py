@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck
 from locations import data_dir
@@ -139,6 +140,16 @@ def test_search_with_slack_equals_brute_force(spark):
         assert found == {(" ".join(a), " ".join(b)) for a, b in expected}, slop
 
 
+def test_candidates_carry_no_texts(spark):
+    sentences = spark.createDataFrame([("a.pdf", ["ena", "dva", "tri", "štiri"])], "fileName string, tokens array<string>")
+    probes, targets = (linking._with_tokens(linking._texts(sentences, side), side) for side in "ab")
+    postings = linking._postings(targets, F.lit(1))
+    assert {kind for _, kind in postings.dtypes} == {"binary", "bigint"}
+    assert postings.count() == 4 + 3 + 2
+    assert linking._postings(targets, F.lit(3)).count() == 2, "no probe is short enough to need single words or pairs"
+    assert linking.near_candidates(probes, targets, 1).columns == ["id_a", "id_b"]
+
+
 def made_up_documents(spark, sentence_a: str, sentence_b: str):
     # Made-up sentences, padded past the phrase matcher's lower length limit.
     filler = " " + " ".join(f"beseda{i}" for i in range(20))

@@ -38,9 +38,14 @@ class StreamRun:
     checkpoint: str
 
 
-def parquet_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+# Bytes of new files that one batch takes; a larger file is a batch of its own. Every batch
+# has a fixed cost in tasks and plans, so many small files must not make many batches.
+BATCH_BYTES = 128 * 1024 * 1024
+
+
+def parquet_stream(spark: SparkSession, source: str, schema: T.StructType, batch_bytes: int) -> DataFrame:
     """A stream over the Parquet files of a table, folder or single file alike."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_directory(spark, source):
         return reader.parquet(source)
     folder, name = source.rstrip("/").rsplit("/", 1)
@@ -54,13 +59,13 @@ def _run(writer, run: StreamRun) -> None:
         raise query.exception()
 
 
-def ingest_stream(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int = 1) -> DataFrame:
+def ingest_stream(spark: SparkSession, source: str, run: StreamRun, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Ingest a stream of file listings (Parquet) into a documents table.
 
     Late files (old time stamps) are ingested like any other: nothing here
     depends on event time. Returns the documents table read back.
     """
-    files = parquet_stream(spark, source, schemas.FILES, files_per_batch)
+    files = parquet_stream(spark, source, schemas.FILES, batch_bytes)
     documents = corpus.ingest_documents(files)
     _run(documents.writeStream.format("parquet").option("path", run.output).outputMode("append"), run)
     return spark.read.schema(schemas.DOCUMENTS).parquet(run.output)
@@ -73,9 +78,9 @@ def streaming_ingest_files(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_stream(spark, table_path(tables, "thesis_files"), run)
 
 
-def page_report_stream(spark: SparkSession, source: str, run: StreamRun, files_per_batch: int = 1) -> DataFrame:
+def page_report_stream(spark: SparkSession, source: str, run: StreamRun, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep the year and kind report of a page stream up to date; returns the latest report."""
-    pages = parquet_stream(spark, source, schemas.PAGES, files_per_batch)
+    pages = parquet_stream(spark, source, schemas.PAGES, batch_bytes)
     counts = reports.count_by_year_kind(pages)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +126,7 @@ def _write_batch(df: DataFrame, path: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def link_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def link_stream(spark: SparkSession, source: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Link the sentences of arriving documents to the archive and the archive to them.
 
     For batch ``k``: its new eligible sentences (those not seen in earlier
@@ -152,7 +157,7 @@ def link_stream(spark: SparkSession, source: str, root: str, files_per_batch: in
         found = new_links.unionByName(old_links).withColumn("batch", F.lit(batch_id).cast("long"))
         _write_batch(found, links_path)
 
-    documents = parquet_stream(spark, source, schemas.DOCUMENTS, files_per_batch)
+    documents = parquet_stream(spark, source, schemas.DOCUMENTS, batch_bytes)
     _run(documents.writeStream.foreachBatch(link_batch), run)
     return spark.read.schema(LINK_SCHEMA).parquet(links_path).select(*linking.LINK_COLUMNS)
 

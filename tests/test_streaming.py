@@ -78,3 +78,17 @@ def test_link_stream_links_a_sentence_without_page_number_once(spark):
         pq.write_table(documents.toArrow(), os.path.join(source, part))
         links = jobs.link_stream(spark, source, out)
     assert sorted((r.fileName_a, r.fileName_b) for r in links.collect()) == [("a", "b"), ("b", "a")]
+
+
+def test_many_small_files_make_few_batches(spark):
+    pages = read_table(spark, data_dir("sf0.001"), "thesis_pages")
+    root = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(root, "pages")
+    pages.repartition(6).write.parquet(source)
+    run = jobs.StreamRun(os.path.join(root, "report"), os.path.join(root, "checkpoint"))
+    report = jobs.page_report_stream(spark, source, run)
+    assert rows(report) == rows(reports.count_by_year_kind(pages))
+    assert [name for name in os.listdir(os.path.join(run.checkpoint, "commits")) if name.isdigit()] == ["0"]
+    small = jobs.StreamRun(os.path.join(root, "small-report"), os.path.join(root, "small-checkpoint"))
+    assert rows(jobs.page_report_stream(spark, source, small, batch_bytes=1)) == rows(report)
+    assert len([name for name in os.listdir(os.path.join(small.checkpoint, "commits")) if name.isdigit()]) == 6

@@ -187,3 +187,25 @@ def test_texts_dealt_into_parts_all_meet(spark, monkeypatch, part):
     monkeypatch.setattr(pairs, "PART_TEXTS", part)
     tables = data_dir("sf0.001")
     assert spark_rows(matching.near_copy_pairs(spark, tables, min_similarity=0.85)) == brute_force_pairs(tables, 0.85)
+
+
+def test_pairs_of_a_widespread_line_are_made_after_the_last_shuffle_and_in_order(spark):
+    # A made-up stock line in 40 files, and one altered copy of it.
+    line, altered = "x" * 60, "x" * 59 + "y"
+    rows = [(f"{i:02}.pdf", "", [(1, i, 60, altered if i == 7 else line)]) for i in range(40)]
+    documents = spark.createDataFrame(rows, "fileName string, document string, sentences array<struct<pageNumber:int, sentenceIndex:int, sentenceLength:int, sentence:string>>")
+    matches = pairs.near_copy_pairs(documents, ordered=True)
+    got = [(r.fileName_a, r.fileName_b, r.sentenceIndex_a, r.sentenceIndex_b, r.similarity) for r in matches.collect()]
+    assert got == [(f"{a:02}.pdf", f"{b:02}.pdf", a, b, 118 / 120 if 7 in (a, b) else 1.0) for a in range(40) for b in range(a + 1, 40)]
+    plan = matches._jdf.queryExecution().sparkPlan().toString()
+    assert 0 <= plan.index("Generate explode(places_b") < plan.index("Exchange"), "only lists of places are shuffled, not pairs"
+
+
+def test_passages_are_shuffled_once(spark):
+    places = "fileName_a string, pageNumber_a int, sentenceIndex_a int, fileName_b string, pageNumber_b int, sentenceIndex_b int"
+    matches = spark.createDataFrame([("a", 1, i, "b", 2, i + 3) for i in (0, 1, 1, 2, 5)], places)
+    passages = pairs.copied_passages(matches)
+    assert sorted((r.firstIndex_a, r.firstIndex_b, r.sentences) for r in passages.collect()) == [(0, 3, 3), (5, 8, 1)]
+    plan = passages._jdf.queryExecution().executedPlan().toString()
+    final = plan.partition("Initial Plan")[2] or plan
+    assert final.count("Exchange hashpartitioning") == 1

@@ -152,10 +152,10 @@ def link_stream(spark: SparkSession, source: str, root: str, batch_bytes: int =
         _write_batch(fresh.withColumn("batch", F.lit(batch_id).cast("long")), store)
         fresh = spark.read.schema(SEARCHABLE_SCHEMA).parquet(store).where(F.col("batch") == batch_id)
         everything = earlier.unionByName(fresh)
-        new_links = linking.link_phrases(linking.probes_of(fresh), linking.targets_of(everything))
-        old_links = linking.link_phrases(linking.probes_of(earlier), linking.targets_of(fresh))
-        found = new_links.unionByName(old_links).withColumn("batch", F.lit(batch_id).cast("long"))
-        _write_batch(found, links_path)
+        found = linking.link_phrases(linking.probes_of(fresh), linking.targets_of(everything))
+        if batch_id > 0:  # nothing is earlier than the first batch
+            found = found.unionByName(linking.link_phrases(linking.probes_of(earlier), linking.targets_of(fresh)))
+        _write_batch(found.withColumn("batch", F.lit(batch_id).cast("long")), links_path)
 
     documents = parquet_stream(spark, source, schemas.DOCUMENTS, batch_bytes)
     _run(documents.writeStream.foreachBatch(link_batch), run)

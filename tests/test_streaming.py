@@ -80,6 +80,20 @@ def test_link_stream_links_a_sentence_without_page_number_once(spark):
     assert sorted((r.fileName_a, r.fileName_b) for r in links.collect()) == [("a", "b"), ("b", "a")]
 
 
+def test_first_batch_of_links_searches_once(spark, monkeypatch):
+    documents = read_table(spark, data_dir("sf0.001"), "thesis_documents")
+    root = tempfile.mkdtemp(prefix="run-")
+    source, out, searches = os.path.join(root, "documents"), os.path.join(root, "links"), []
+    arrive_second = two_arrivals(documents, source)
+    search = linking.link_phrases
+    monkeypatch.setattr(linking, "link_phrases", lambda *sides: searches.append(1) or search(*sides))
+    jobs.link_stream(spark, source, out)
+    assert len(searches) == 1, "nothing is earlier than the first batch"
+    arrive_second()
+    jobs.link_stream(spark, source, out)
+    assert len(searches) == 3, "later arrivals search the archive and are searched for"
+
+
 def test_many_small_files_make_few_batches(spark):
     pages = read_table(spark, data_dir("sf0.001"), "thesis_pages")
     root = tempfile.mkdtemp(prefix="run-")

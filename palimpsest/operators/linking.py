@@ -6,12 +6,13 @@ Instead of an inverted-index engine the search is a chain of ordinary joins:
 
 1. Work on distinct token strings, not on sentence occurrences: a passage
    copied into a third of all documents is compared once, not once per copy.
-2. Every target text is posted under its token n-grams (n = 1, 2, 3). Postings
-   hold hashes, not texts: a text has dozens of them, and each would carry it whole.
-3. Every probe text picks its *rarest* n-gram (n = min(3, tokens)) by the
-   number of target texts that hold it. A containing target holds every gram
-   of the probe, so joining on that one gram loses nothing while keeping the
-   candidate set small.
+2. Every target text is posted under a sample of its token trigrams: of so many
+   neighbouring ones that with the smallest hash. Where a probe runs inside a target,
+   both sample the same trigrams of the run, so nothing is lost. Postings hold hashes,
+   not texts: a text has many of them, and each would carry it whole.
+3. Every probe text picks the *rarest* of its sampled trigrams by the number of
+   target texts posted under it, which keeps the candidate set small. Probes of
+   fewer than three tokens are looked up whole.
 4. Candidates are verified exactly with a padded substring test, scored once
    per text pair, and only then expanded back to sentence occurrences.
 
@@ -37,6 +38,9 @@ LINK_COLUMNS = KEY_A + KEY_B
 K1 = 1.2
 B = 0.75
 
+# Neighbouring 3-grams of which at least one is posted. Of six, two in seven are on average.
+WINDOWS = (6, 4, 2)
+
 
 def searchable_sentences(
     documents: DataFrame,
@@ -74,6 +78,11 @@ def _token_string(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
 
 
+def _id_of(tokens: Column) -> Column:
+    """The id of the text that the tokens make."""
+    return _text_id(_token_string(tokens))
+
+
 def _grams(tokens: Column, n: Column | int) -> Column:
     n = F.lit(n) if isinstance(n, int) else n
     count = F.size(tokens) - n + 1
@@ -119,19 +128,45 @@ def _paired(candidates: DataFrame, probe_texts: DataFrame, target_texts: DataFra
     return candidates.join(probe_texts, "id_a").join(target_texts, "id_b")
 
 
-def _hashed_grams(tokens: Column, n: Column | int) -> Column:
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once and not for every step of a loop in it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _hashed_grams(tokens: Column, n: int) -> Column:
     """Hashes of the ``n``-grams of a token array. Grams that meet by chance only add candidates."""
-    n = F.lit(n) if isinstance(n, int) else n
-    count = F.size(tokens) - n + 1
-    hashes = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(tokens, i, n)))
-    return F.when(count > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    def hashes(held: Column) -> Column:
+        count = F.size(held) - (n - 1)
+        grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(held, i, n)))
+        return F.when(count > 0, grams).otherwise(F.array().cast("array<bigint>"))
+
+    return _once(tokens, hashes)
+
+
+def _sampled_grams(tokens: Column, shortest: Column) -> Column:
+    """Of so many neighbouring 3-grams the one with the smallest hash, and this for every place in the tokens.
+
+    A run of tokens has the same sample wherever it stands. The window is the longest
+    that fits into ``shortest`` tokens; what it samples, every shorter window samples too.
+    """
+
+    def sample(window: int) -> Column:
+        def smallest(grams: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.size(grams) - (window - 1))
+            minima = F.transform(starts, lambda i: F.array_min(F.slice(grams, i, window)))
+            return F.when(F.size(grams) >= window, F.array_distinct(minima)).otherwise(F.array().cast("array<bigint>"))
+
+        return _once(_hashed_grams(tokens, 3), smallest)
+
+    return F.coalesce(*(F.when(shortest >= window + 2, sample(window)) for window in WINDOWS), _hashed_grams(tokens, 3))
 
 
 def _postings(target_texts: DataFrame, shortest: Column) -> DataFrame:
-    """Every target text under each of its distinct 3-grams, and under shorter ones if any probe has so few tokens."""
+    """Every target text under its sampled 3-grams, and under shorter grams if any run looked up has so few tokens."""
     tokens, none = F.col("tokens_b"), F.array().cast("array<bigint>")
     shorter = [F.when(shortest <= n, _hashed_grams(tokens, n)).otherwise(none) for n in (1, 2)]
-    grams = F.array_distinct(F.flatten(F.array(*shorter, _hashed_grams(tokens, 3))))
+    grams = F.array_distinct(F.flatten(F.array(*shorter, _sampled_grams(tokens, shortest))))
     return target_texts.select("id_b", F.explode(grams).alias("gram"))
 
 
@@ -145,11 +180,11 @@ def _rarest(probe_grams: DataFrame, postings: DataFrame) -> DataFrame:
     return rarest.where(F.col("g.df") > 0).select("id_a", F.col("g.gram").alias("gram"))
 
 
-def _anchors(probe_texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The rarest trigram of every probe text, or the whole text of a shorter one."""
-    n = F.least(F.size("tokens_a"), F.lit(3))
-    grams = F.explode(F.array_distinct(_hashed_grams(F.col("tokens_a"), n))).alias("gram")
-    return _rarest(probe_texts.select("id_a", grams), postings)
+def _anchors(runs: DataFrame, postings: DataFrame) -> DataFrame:
+    """The rarest sampled trigram of every run of tokens, or the whole of a shorter run."""
+    tokens = F.col("tokens_a")
+    grams = F.when(F.size(tokens) < 3, F.array(F.xxhash64(tokens))).otherwise(_sampled_grams(tokens, F.size(tokens)))
+    return _rarest(runs.select("id_a", F.explode(grams).alias("gram")), postings)
 
 
 def contains_run(text_a: Column, text_b: Column) -> Column:
@@ -171,13 +206,9 @@ def text_links(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _expand(pairs: DataFrame, probes: DataFrame, targets: DataFrame, extra: list[str]) -> DataFrame:
     """Turn text pairs back into sentence pairs from different files."""
-    a = probes.select(
-        _token_string(F.col("tokens")).alias("text_a"), *[F.col(c).alias(f"{c}_a") for c in KEY]
-    )
-    b = targets.select(
-        _token_string(F.col("tokens")).alias("text_b"), *[F.col(c).alias(f"{c}_b") for c in KEY]
-    )
-    joined = pairs.select("text_a", "text_b", *extra).join(a, "text_a").join(b, "text_b")
+    a = probes.select(_id_of(F.col("tokens")).alias("id_a"), *[F.col(c).alias(f"{c}_a") for c in KEY])
+    b = targets.select(_id_of(F.col("tokens")).alias("id_b"), *[F.col(c).alias(f"{c}_b") for c in KEY])
+    joined = pairs.select("id_a", "id_b", *extra).join(a, "id_a").join(b, "id_b")
     return joined.where(F.col("fileName_a") != F.col("fileName_b")).select(*LINK_COLUMNS, *extra)
 
 
@@ -291,14 +322,14 @@ def best_links(probes: DataFrame, targets: DataFrame, k: int = 4, slop: int = 0)
     rows in proportion to ``n``, where all of its links would be ``n`` squared.
     """
     pairs = text_links_near(probes, targets, slop) if slop > 0 else text_links(probes, targets)
-    scored = score_texts(pairs, probes, targets).select("text_a", "text_b", "score")
-    a = probes.select(_token_string(F.col("tokens")).alias("text_a"), *[F.col(c).alias(f"{c}_a") for c in KEY])
+    scored = score_texts(pairs, probes, targets).select("id_a", "id_b", "score")
+    a = probes.select(_id_of(F.col("tokens")).alias("id_a"), *[F.col(c).alias(f"{c}_a") for c in KEY])
     b = targets.where(F.col("fileName").isNotNull()).select(
-        _token_string(F.col("tokens")).alias("text_b"), *[F.col(c).alias(f"{c}_b") for c in KEY]
+        _id_of(F.col("tokens")).alias("id_b"), *[F.col(c).alias(f"{c}_b") for c in KEY]
     )
-    hits = scored.join(_enough_targets(b, "text_b", [], k), "text_b")
-    hits = _enough_targets(hits, "text_a", [F.col("score").desc()], k)
-    links = a.join(hits, "text_a").where(F.col("fileName_a") != F.col("fileName_b"))
+    hits = scored.join(_enough_targets(b, "id_b", [], k), "id_b")
+    hits = _enough_targets(hits, "id_a", [F.col("score").desc()], k)
+    links = a.join(hits, "id_a").where(F.col("fileName_a") != F.col("fileName_b"))
     return top_hits(links.select(*LINK_COLUMNS, "score"), k)
 
 
@@ -376,13 +407,13 @@ def reuse_share(searchable: DataFrame, probes: DataFrame, targets: DataFrame) ->
     passage copied into many documents thus costs rows in proportion to its
     copies, not to their square.
     """
-    pairs = text_links(probes, targets).select("text_a", "text_b")
-    target_files = targets.select(_token_string(F.col("tokens")).alias("text_b"), "fileName").groupBy("text_b").agg(
+    pairs = text_links(probes, targets).select("id_a", "id_b")
+    target_files = targets.select(_id_of(F.col("tokens")).alias("id_b"), "fileName").groupBy("id_b").agg(
         F.min("fileName").alias("lo"), F.max("fileName").alias("hi")
     )
-    reach = pairs.join(target_files, "text_b").groupBy("text_a").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    sentences = searchable.select("fileName", _token_string(F.col("tokens")).alias("text_a"))
-    marked = sentences.join(reach, "text_a", "left").select(
+    reach = pairs.join(target_files, "id_b").groupBy("id_a").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    sentences = searchable.select("fileName", _id_of(F.col("tokens")).alias("id_a"))
+    marked = sentences.join(reach, "id_a", "left").select(
         "fileName", F.coalesce((F.col("lo") != F.col("fileName")) | (F.col("hi") != F.col("fileName")), F.lit(False)).alias("_linked")
     )
     per_file = marked.groupBy("fileName").agg(

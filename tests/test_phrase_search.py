@@ -22,3 +22,13 @@ def test_few_trigrams_are_posted_and_every_run_is_found(spark):
     assert found == {(" ".join(run), " ".join(texts[i // 3])) for i, run in enumerate(runs)}
     posted = linking._postings(linking._with_tokens(linking._texts(targets, "b"), "b"), linking.F.lit(8)).count()
     assert posted < 30 * 38 / 2, "less than half of all trigrams"
+
+
+def test_one_word_put_in_anywhere_is_found_by_the_halves(spark):
+    rng = random.Random(4)
+    for length in (1, 2, 3, 5, 12):
+        run = rng.sample(WORDS, length)
+        texts = [["before", *run[:at], "new", *run[at:], "after"] for at in range(length + 1)]
+        probes, targets = sentences(spark, [run]), sentences(spark, texts)
+        found = {r.text_b for r in linking.text_links_near(probes, targets, 1).collect()}
+        assert found == {" ".join(text) for text in texts}

@@ -430,26 +430,22 @@ def links_by_year(probes: DataFrame, targets: DataFrame, years: DataFrame) -> Da
     ``years`` holds one row per ``name`` with its ``year``. No link is built:
     sentences are counted per text and year, the counts multiplied for each
     pair of texts, and the pairs that lie within one file taken off again.
+    Both kinds of counts stand in one table, so the search runs once.
     """
-    pairs = text_links(probes, targets).select("text_a", "text_b")
+    pairs = text_links(probes, targets).select("id_a", "id_b")
 
-    def per_file(sentences: DataFrame, side: str) -> DataFrame:
-        text = _token_string(F.col("tokens")).alias(f"text_{side}")
-        counted = sentences.groupBy(text, "fileName").agg(F.count(F.lit(1)).alias(f"n_{side}"))
+    def counts(sentences: DataFrame, side: str) -> DataFrame:
+        """Sentences per text and year, under an empty ``scope``, and per text and file, under the file's."""
         named = years.select(F.col("name").alias("fileName"), F.col("year").alias(f"year_{side}"))
-        return counted.join(named, "fileName", "left")
+        dated = sentences.select(_id_of(F.col("tokens")).alias(f"id_{side}"), "fileName").join(named, "fileName", "left")
+        scopes = F.array(F.lit(""), F.concat(F.lit("/"), "fileName"))
+        scoped = dated.select(f"id_{side}", f"year_{side}", F.explode(scopes).alias("scope"))
+        return scoped.groupBy(f"id_{side}", f"year_{side}", "scope").agg(F.count(F.lit(1)).alias(f"n_{side}"))
 
-    def per_year(files: DataFrame, side: str) -> DataFrame:
-        return files.groupBy(f"text_{side}", f"year_{side}").agg(F.sum(f"n_{side}").alias(f"n_{side}"))
-
-    a, b = per_file(probes, "a"), per_file(targets, "b")
+    both = pairs.join(counts(probes, "a"), "id_a").join(counts(targets, "b"), ["id_b", "scope"])
     product = F.col("n_a") * F.col("n_b")
-    every = pairs.join(per_year(a, "a"), "text_a").join(per_year(b, "b"), "text_b")
-    within = pairs.join(a, "text_a").join(b, ["text_b", "fileName"])
-    counts = every.select("year_a", "year_b", product.alias("n")).unionByName(
-        within.select("year_a", "year_b", (-product).alias("n"))
-    )
-    return counts.groupBy("year_a", "year_b").agg(F.sum("n").alias("links")).where("links > 0")
+    links = F.sum(F.when(F.col("scope") == "", product).otherwise(-product)).alias("links")
+    return both.groupBy("year_a", "year_b").agg(links).where("links > 0")
 
 
 def likely_sources(probes: DataFrame, targets: DataFrame, years: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ def sentences(spark, texts):
     return spark.createDataFrame(rows, "fileName string, pageNumber int, sentenceIndex int, sentence string, tokens array<string>")
 
 
+def optimized(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_few_trigrams_are_posted_and_every_run_is_found(spark):
     rng = random.Random(3)
     texts = [rng.choices(WORDS, k=40) for _ in range(30)]
@@ -32,3 +36,12 @@ def test_one_word_put_in_anywhere_is_found_by_the_halves(spark):
         probes, targets = sentences(spark, [run]), sentences(spark, texts)
         found = {r.text_b for r in linking.text_links_near(probes, targets, 1).collect()}
         assert found == {" ".join(text) for text in texts}
+
+
+def test_links_are_counted_by_year_in_one_search(spark):
+    same = sentences(spark, [WORDS[:12]] * 3)
+    years = spark.createDataFrame([("000.pdf", "2001"), ("001.pdf", "2002")], "name string, year string")
+    counted = linking.links_by_year(same, same, years)
+    pairs = [("2001", "2002"), ("2001", None), ("2002", "2001"), ("2002", None), (None, "2001"), (None, "2002")]
+    assert {(r.year_a, r.year_b): r.links for r in counted.collect()} == dict.fromkeys(pairs, 1)
+    assert optimized(counted).count("Contains(") == 1

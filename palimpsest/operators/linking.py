@@ -454,23 +454,24 @@ def likely_sources(probes: DataFrame, targets: DataFrame, years: DataFrame) -> D
     A sentence counts once per source, whether it was found there or holds a
     sentence of the source. Documents of the same or an unknown year are no source.
     """
-    pairs = text_links(probes, targets).select("text_a", "text_b")
+    pairs = text_links(probes, targets).select("id_a", "id_b")
+    known = years.where(F.col("year").isNotNull())
 
     def located(sentences: DataFrame, text: str) -> DataFrame:
-        return sentences.select(_token_string(F.col("tokens")).alias(text), *KEY)
+        dated = sentences.join(known.select(F.col("name").alias("fileName"), "year"), "fileName")
+        place = ["fileName", "year", "pageNumber", "sentenceIndex", _text_id(F.col("sentence")).alias("sentence")]
+        return dated.select(_id_of(F.col("tokens")).alias(text), *place)
 
     def sources(sentences: DataFrame, text: str) -> DataFrame:
-        return sentences.select(_token_string(F.col("tokens")).alias(text), F.col("fileName").alias("source")).distinct()
-
-    found = pairs.join(located(probes, "text_a"), "text_a").join(sources(targets, "text_b"), "text_b")
-    holding = pairs.join(located(targets, "text_b"), "text_b").join(sources(probes, "text_a"), "text_a")
-    linked = found.select(*KEY, "source").unionByName(holding.select(*KEY, "source"))
-    known = years.where(F.col("year").isNotNull())
-    dated = linked.join(known.select(F.col("name").alias("fileName"), "year"), "fileName").join(
-        known.select(F.col("name").alias("source"), F.col("year").alias("source_year")), "source"
-    )
-    older = dated.where(F.col("source_year") < F.col("year")).distinct()
-    return older.groupBy("fileName", "source", "year", "source_year").agg(F.count(F.lit(1)).alias("sentences"))
+        held = sentences.select(_id_of(F.col("tokens")).alias(text), F.col("fileName").alias("source")).distinct()
+        return held.join(known.select(F.col("name").alias("source"), F.col("year").alias("source_year")), "source")
+
+    # Years are compared where links are made, so that only links to older documents are shuffled.
+    older = F.col("source_year") < F.col("year")
+    found = pairs.join(located(probes, "id_a"), "id_a").join(sources(targets, "id_b"), "id_b").where(older)
+    holding = pairs.join(located(targets, "id_b"), "id_b").join(sources(probes, "id_a"), "id_a").where(older)
+    linked = found.drop("id_a", "id_b").unionByName(holding.drop("id_a", "id_b")).distinct()
+    return linked.groupBy("fileName", "source", "year", "source_year").agg(F.count(F.lit(1)).alias("sentences"))
 
 
 def document_sizes() -> list[Column]:

@@ -1,6 +1,7 @@
 """How much the phrase search posts and how often it searches, next to what it must still find."""
 
 import random
+import re
 
 from palimpsest.operators import linking
 
@@ -45,3 +46,12 @@ def test_links_are_counted_by_year_in_one_search(spark):
     pairs = [("2001", "2002"), ("2001", None), ("2002", "2001"), ("2002", None), (None, "2001"), (None, "2002")]
     assert {(r.year_a, r.year_b): r.links for r in counted.collect()} == dict.fromkeys(pairs, 1)
     assert optimized(counted).count("Contains(") == 1
+
+
+def test_links_to_younger_documents_are_dropped_where_they_are_made(spark):
+    same = sentences(spark, [WORDS[:12]] * 3)
+    years = spark.createDataFrame([("000.pdf", "2001"), ("001.pdf", "2002"), ("002.pdf", None)], "name string, year string")
+    sources = linking.likely_sources(same, same, years)
+    assert [tuple(r) for r in sources.collect()] == [("001.pdf", "000.pdf", "2002", "2001", 1)]
+    compared = re.findall(r"Join Inner.*source_year#\d+ < year#\d+", optimized(sources))
+    assert len(compared) == 2, "once for sentences found elsewhere and once for those that hold others"

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType
 from compare import duck, norm, spark_rows
 from locations import data_dir
 from palimpsest.functions import text as tx
-from palimpsest.operators import features, pairs
+from palimpsest.operators import corpus, features, pairs
 from palimpsest.plans import matching
 
 SENTENCES = """
@@ -209,3 +209,21 @@ def test_passages_are_shuffled_once(spark):
     plan = passages._jdf.queryExecution().executedPlan().toString()
     final = plan.partition("Initial Plan")[2] or plan
     assert final.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_places_of_a_common_line_meet_in_few_rows(spark, monkeypatch, ordered):
+    """Made-up lines that differ in one digit, each in twelve files and twice in one of them."""
+    line = "Univerza v Mestu, Fakulteta za računalništvo, leto 200{}."
+    rows = [(f"{i:02}.pdf", [(1, j, 56, line.format(j)) for j in range(3)] * (1 + (i == 5))) for i in range(12)]
+    documents = spark.createDataFrame(
+        rows, "fileName string, sentences array<struct<pageNumber:int,sentenceIndex:int,sentenceLength:int,sentence:string>>"
+    )
+    lists = pairs._place_lists(corpus.explode_sentences(documents), ["sentenceLength"])
+    assert lists.count() == 3  # one for each text, not for each range of file names
+    monkeypatch.setattr(pairs, "LISTED_PLACES", 5)
+    found = [(r.fileName_a, r.sentenceIndex_a, r.fileName_b, r.sentenceIndex_b) for r in pairs.near_copy_pairs(documents, ordered=ordered).collect()]
+    places = [(name, s[1]) for name, held in rows for s in held]
+    assert sorted(found) == sorted((*a, *b) for a in places for b in places if a[0] < b[0])
+    if ordered:
+        assert [(a, b) for a, _, b, _ in found] == sorted((a, b) for a, _, b, _ in found)

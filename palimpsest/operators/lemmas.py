lemmatize_pages: take repeated texts out before their words are listed

Symptom: lemmatize_pages spills to disk while it reads the pages, and shuffles about twenty times its input.
Evidence: with 163,698 pages on 6 cores and 4 GB, the scan grouped 18 million pairs of text and word in memory: 2,831 MB spilled from memory, 305 MB of it on disk, up to 419 MB in one task. The chain of anti joins that resolves words also read those pairs several times.
Fix: distinct texts are shuffled instead of distinct pairs; their words stream past a hash table of the changed words, without being grouped or sorted. Words are resolved by left joins, which read them once for the lexicon and once for the suffix rules.
Effect: at 1 GB of input CPU 2340 -> 1852 s, shuffle 11.08 -> 4.66 GB, spill 0.88 -> 0.00 GB, read 1.26 -> 0.63 GB, longest task 33 -> 43 s, peak JVM execution memory of a task 872 -> 237 MB; at 6 GB of input CPU 11454 -> 10724 s, shuffle 43.84 -> 29.44 GB, spill 6.09 -> 0.00 GB, read 7.56 -> 3.78 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 1510 -> 237 MB; with hot keys, at 1 GB of input CPU 2168 -> 1984 s, shuffle 6.88 -> 4.66 GB, spill 0.71 -> 0.00 GB, read 1.26 -> 0.63 GB, longest task 30 -> 49 s, peak JVM execution memory of a task 906 -> 237 MB.

@@ -20,29 +20,38 @@ PIECE_PATTERN = r"[\p{L}_]+|[^\p{L}_]+"
 WORD_PATTERN = r"[\p{L}_]{3,}"
 
 
-def _suffix_candidates(words: DataFrame, rules: DataFrame) -> DataFrame:
+def _suffix_lemmas(words: DataFrame, rules: DataFrame) -> DataFrame:
     """``(word, lemma)`` from the longest matching suffix rule(s) of each word."""
     proper = F.expr("transform(sequence(2, length(word)), i -> substring(word, i))")
     suffixes = words.where(F.length("word") >= 2).select("word", F.explode(proper).alias("suffix"))
-    matched = suffixes.join(rules.select("suffix", "replacement").distinct(), "suffix")
-    longest = matched.groupBy("word").agg(F.max(F.length("suffix")).alias("_n"))
-    best = matched.join(longest, "word").where(F.length("suffix") == F.col("_n"))
-    lemma = F.concat(F.expr("substring(word, 1, length(word) - length(suffix))"), F.col("replacement"))
+    rules = rules.select("suffix", "replacement").distinct()
+    longest = suffixes.join(rules, "suffix").groupBy("word").agg(F.max(F.length("suffix")).alias("_n"))
+    best = longest.withColumn("suffix", F.right("word", F.col("_n"))).join(rules, "suffix")
+    lemma = F.concat(F.expr("substring(word, 1, length(word) - _n)"), F.col("replacement"))
     return best.select("word", lemma.alias("lemma"))
 
 
 def resolve_words(words: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every lemma of every distinct word: ``(word, lemma)``, possibly several per word."""
+    """Every lemma of every distinct word: ``(word, lemma)``, possibly several per word.
+
+    All words pass one chain of left joins, in which a later source is asked only for words that no earlier one has.
+    """
     words = words.select("word").distinct()
     lex = lexicon.select("form", "lemma").distinct()
-    exact = words.join(lex, words["word"] == lex["form"]).select("word", "lemma")
-    rest = words.join(exact.select("word"), "word", "left_anti")
-    lower = rest.join(lex, F.lower(rest["word"]) == lex["form"]).select("word", "lemma")
-    rest = rest.join(lower.select("word"), "word", "left_anti")
-    by_suffix = _suffix_candidates(rest, rules)
-    rest = rest.join(by_suffix.select("word"), "word", "left_anti")
-    unchanged = rest.select("word", F.col("word").alias("lemma"))
-    return exact.unionByName(lower).unionByName(by_suffix).unionByName(unchanged).distinct()
+    no_exact, no_lower = F.col("exact.form").isNull(), F.col("lower.form").isNull()
+    found = (
+        words.alias("w")
+        .join(lex.alias("exact"), F.col("w.word") == F.col("exact.form"), "left")
+        .join(lex.alias("lower"), (F.lower("w.word") == F.col("lower.form")) & no_exact, "left")
+        .join(_suffix_lemmas(words, rules).alias("rule"), (F.col("w.word") == F.col("rule.word")) & no_exact & no_lower, "left")
+    )
+    lemma = (
+        F.when(~no_exact, F.col("exact.lemma"))
+        .when(~no_lower, F.col("lower.lemma"))
+        .when(F.col("rule.word").isNotNull(), F.col("rule.lemma"))
+        .otherwise(F.col("w.word"))
+    )
+    return found.select("w.word", lemma.alias("lemma")).distinct()
 
 
 def resolve_one(words: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataFrame:
@@ -53,15 +62,19 @@ def resolve_one(words: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataF
 def lemmatize(df: DataFrame, column: str, lexicon: DataFrame, rules: DataFrame, output: str = "lemmatized") -> DataFrame:
     """Add ``output``: ``column`` with every word replaced by its lemma.
 
-    Each distinct word is resolved once. Only the distinct words of each
-    distinct text are shuffled; they come back as one map of the words that
-    change, and the text is rewritten in its own row. NULL gives NULL.
+    Each distinct word is resolved once. Every distinct text sends its words to
+    be resolved; they come back as one map of the words that change, and the
+    text is rewritten in its own row. NULL gives NULL.
     """
     text = F.col(column)
-    rows = df.drop(output).withColumn("_digest", F.sha2(text, 256))
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0))
-    words = rows.select("_digest", F.explode(found).alias("word")).distinct()
-    changed = words.join(resolve_one(words, lexicon, rules), "word").where(F.col("word") != F.col("lemma"))
+    rows = df.drop(output).withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    # Repeated texts go before words are taken: a text is far smaller than a row for each of its words.
+    texts = rows.select("_digest", text.alias("text")).where(F.col("_digest").isNotNull()).distinct()
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
+    words = texts.select("_digest", found.alias("words")).select("_digest", F.explode_outer("words").alias("word"))
+    # Every word stands once among the lemmas, so these are held in memory and the texts' words stream past, unsorted.
+    lemmas = resolve_one(words, lexicon, rules).where(F.col("word") != F.col("lemma"))
+    changed = words.join(lemmas.hint("shuffle_hash"), "word")
     maps = changed.groupBy("_digest").agg(F.map_from_entries(F.collect_list(F.struct("word", "lemma"))).alias("_lemmas"))
     pieces = F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)
     rewritten = F.array_join(F.transform(pieces, lambda p: F.coalesce(F.try_element_at("_lemmas", p), p)), "")

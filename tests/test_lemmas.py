@@ -1,5 +1,6 @@
 """The lemmatiser and lemma counts against a dictionary-based Python version."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -138,6 +139,24 @@ def test_lemmatize_laws(spark):
     assert all(r.lemmatized == r.text for r in same)
 
 
+def test_lemmatize_repeated_texts_and_gaps_in_the_lexicon(spark):
+    # Made-up words; a form or a rule without its lemma leaves the word as it is.
+    df = spark.createDataFrame([(1, "Psi laja"), (2, "Psi laja"), (3, "hišah Hišah psi"), (4, None)], "id int, text string")
+    lexicon = spark.createDataFrame([("psi", "pes"), ("psi", "par"), ("laja", None), (None, "nič")], "form string, lemma string")
+    rules = spark.createDataFrame([("ah", "a"), ("h", "x"), ("a", "o"), ("šah", None)], "suffix string, replacement string")
+    got = {r.id: r.lemmatized for r in lemmas.lemmatize(df, "text", lexicon, rules).collect()}
+    assert got == {1: "par laja", 2: "par laja", 3: "hišah Hišah par", 4: None}
+
+
+def test_lemmatize_neither_groups_nor_sorts_the_words_of_texts(spark):
+    df = spark.createDataFrame([("Psi laja",)], "text string")
+    lexicon = spark.createDataFrame([("psi", "pes")], "form string, lemma string")
+    rules = spark.createDataFrame([("ah", "a")], "suffix string, replacement string")
+    plan = lemmas.lemmatize(df, "text", lexicon, rules)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Aggregate\(keys=\[_digest#\d+, word#\d+\]", plan)
+    assert "ShuffledHashJoin [word#" in plan
+
+
 def test_sql_lemmatize_function_agrees_with_the_join(spark):
     tables = data_dir("sf0.001")
     forms = spark.read.parquet(f"{tables}/lemma_forms.parquet")

@@ -103,9 +103,16 @@ def _text_id(text: Column) -> Column:
 
 
 def _texts(sentences: DataFrame, suffix: str) -> DataFrame:
-    """The distinct token strings of the sentences with their ids."""
-    texts = sentences.select(_token_string(F.col("tokens")).alias(f"text_{suffix}")).distinct()
-    return texts.withColumn(f"id_{suffix}", _text_id(F.col(f"text_{suffix}")))
+    """The distinct token strings of the sentences with their ids.
+
+    Joins need texts and ids that are not NULL, other uses do not. With both
+    filtered here, and rows taken from the texts by ``explode_outer``, every use
+    reads the texts by the same plan, so that they are searched for and shuffled once.
+    """
+    text, text_id = f"text_{suffix}", f"id_{suffix}"
+    texts = sentences.select(_token_string(F.col("tokens")).alias(text)).distinct()
+    texts = texts.withColumn(text_id, _text_id(F.col(text)))
+    return texts.where(F.col(text).isNotNull() & F.col(text_id).isNotNull())
 
 
 def _split(text: Column) -> Column:
@@ -167,7 +174,7 @@ def _postings(target_texts: DataFrame, shortest: Column) -> DataFrame:
     tokens, none = F.col("tokens_b"), F.array().cast("array<bigint>")
     shorter = [F.when(shortest <= n, _hashed_grams(tokens, n)).otherwise(none) for n in (1, 2)]
     grams = F.array_distinct(F.flatten(F.array(*shorter, _sampled_grams(tokens, shortest))))
-    return target_texts.select("id_b", F.explode(grams).alias("gram"))
+    return target_texts.select("id_b", F.explode_outer(grams).alias("gram"))
 
 
 def _rarest(probe_grams: DataFrame, postings: DataFrame) -> DataFrame:
@@ -184,7 +191,7 @@ def _anchors(runs: DataFrame, postings: DataFrame) -> DataFrame:
     """The rarest sampled trigram of every run of tokens, or the whole of a shorter run."""
     tokens = F.col("tokens_a")
     grams = F.when(F.size(tokens) < 3, F.array(F.xxhash64(tokens))).otherwise(_sampled_grams(tokens, F.size(tokens)))
-    return _rarest(runs.select("id_a", F.explode(grams).alias("gram")), postings)
+    return _rarest(runs.select("id_a", F.explode_outer(grams).alias("gram")), postings)
 
 
 def contains_run(text_a: Column, text_b: Column) -> Column:
@@ -197,7 +204,7 @@ def text_links(probes: DataFrame, targets: DataFrame) -> DataFrame:
     probe_texts = _texts(probes, "a")
     target_texts = _texts(targets, "b")
     searching = _with_tokens(probe_texts, "a")
-    shortest = searching.agg(F.min(F.size("tokens_a")).alias("tokens")).scalar()
+    shortest = probes.agg(F.min(F.size("tokens")).alias("tokens")).scalar()
     postings = _postings(_with_tokens(target_texts, "b"), shortest)
     candidates = _anchors(searching, postings).join(postings, "gram").select("id_a", "id_b")
     pairs = _paired(candidates, probe_texts, target_texts)
@@ -241,7 +248,8 @@ def target_statistics(targets: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("n_targets"), F.avg(F.size("tokens")).alias("avg_len")
     )
     token_df = (
-        targets.select(F.explode(F.array_distinct("tokens")).alias("token"))
+        targets.select(F.explode_outer(F.array_distinct("tokens")).alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("df"))
     )
@@ -268,15 +276,17 @@ def score_texts(pairs: DataFrame, probes: DataFrame, targets: DataFrame, k1: flo
     avg_len = stats.select("avg_len").scalar()
     idf_sum = (
         _with_tokens(_texts(probes, "a"), "a")
-        .select("id_a", F.explode("tokens_a").alias("token"))
+        .select("id_a", F.explode_outer("tokens_a").alias("token"))
+        .where(F.col("token").isNotNull())
         .join(token_df, "token", "left")
         .groupBy("id_a")
         .agg(F.sum(_idf(F.coalesce("df", F.lit(0)), n_targets)).alias("idf_sum"))
     )
     f = F.greatest(_of_tokens(run_count), F.lit(1))
-    norm = F.lit(k1) * (1 - b + b * F.size(_split(F.col("text_b"))) / avg_len)
+    norm = F.lit(k1) * (1 - b + b * F.col("len") / avg_len)
+    # Both are taken before the join, which then need not shuffle the texts.
     return (
-        pairs.withColumn("f", f)
+        pairs.withColumns({"f": f, "len": F.size(_split(F.col("text_b")))})
         .join(idf_sum, "id_a")
         .withColumn("score", F.round(F.col("idf_sum") * F.col("f") * (k1 + 1) / (F.col("f") + norm), 6))
     )

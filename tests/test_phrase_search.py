@@ -55,3 +55,19 @@ def test_links_to_younger_documents_are_dropped_where_they_are_made(spark):
     assert [tuple(r) for r in sources.collect()] == [("001.pdf", "000.pdf", "2002", "2001", 1)]
     compared = re.findall(r"Join Inner.*source_year#\d+ < year#\d+", optimized(sources))
     assert len(compared) == 2, "once for sentences found elsewhere and once for those that hold others"
+
+
+def test_no_use_of_the_texts_filters_them_in_its_own_way(spark):
+    same = sentences(spark, [WORDS[:12]] * 3)
+    for find in (linking.score_links, linking.best_links):
+        filters = re.findall(r"Filter .*", optimized(find(same, same)))
+        assert filters and not [f for f in filters if "size(" in f], "else every use shuffles the texts anew"
+
+
+def test_sentences_without_words_or_file_names_link_nothing(spark):
+    texts = [WORDS[:12], WORDS[:12], [], []]
+    named = sentences(spark, texts)
+    unnamed = named.where("sentenceIndex < 2").selectExpr("CAST(NULL AS STRING) AS fileName", "* EXCEPT (fileName)")
+    both = named.unionByName(unnamed)
+    links = linking.score_links(both, both).collect()
+    assert {(r.fileName_a, r.fileName_b) for r in links} == {("000.pdf", "001.pdf"), ("001.pdf", "000.pdf")}
